@@ -12,16 +12,36 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import boxscores, ingest, schedule, stats, status
-from gridcast.rules import LOOKBACK_GAMES, OFFENSIVE_TABLES, STAT_CATEGORIES
+from gridcast.operators import boxscores, ingest, lineups, projections, salaries, schedule, stats, status
+from gridcast.rules import LOOKBACK_GAMES, OFFENSIVE_TABLES
+from gridcast.session import run_folder
 from gridcast.sources.feeds import FeedSet
 
 
 class League:
-    def __init__(self, feeds: FeedSet, lookback: int = LOOKBACK_GAMES):
+    """Derived tables of a feed set.
+
+    With `write_tables` (the default) each core table is written once as Parquet below the
+    session's checkpoint folder and read back, the way the weekly refresh stores its tables:
+    later plans start from the stored table instead of repeating its whole lineage, and a lost
+    executor costs a task, not the tables before it.
+    """
+
+    def __init__(self, feeds: FeedSet, lookback: int = LOOKBACK_GAMES, write_tables: bool = True):
         self.feeds = feeds
         self.spark: SparkSession = feeds.spark
         self.lookback = lookback
+        self.write_tables = write_tables
+        self._folder: str | None = None
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.write_tables:
+            return df
+        if self._folder is None:
+            self._folder = run_folder(self.spark, "tables")
+        path = f"{self._folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, **kwargs) -> "League":
@@ -30,11 +50,11 @@ class League:
     # ---- base tables
     @cached_property
     def teams(self) -> DataFrame:
-        return ingest.load_teams(self.feeds.team_feed)
+        return self._stored("teams", ingest.load_teams(self.feeds.team_feed))
 
     @cached_property
     def players(self) -> DataFrame:
-        return ingest.load_players(self.feeds.player_feed)
+        return self._stored("players", ingest.load_players(self.feeds.player_feed))
 
     @cached_property
     def games_as_loaded(self) -> DataFrame:
@@ -43,7 +63,7 @@ class League:
     @cached_property
     def games(self) -> DataFrame:
         """Stored games with results applied."""
-        return ingest.finalize_games(self.games_as_loaded, self.feeds.game_feed)
+        return self._stored("games", ingest.finalize_games(self.games_as_loaded, self.feeds.game_feed))
 
     @cached_property
     def leagues(self) -> DataFrame:
@@ -53,27 +73,30 @@ class League:
     @cached_property
     def loaded_boxscores(self) -> DataFrame:
         """(game_id, fetched_at) of the response loaded for each Final game."""
-        return boxscores.loaded_responses(self.feeds.boxscore_feed, self.games)
+        return self._stored("loaded_responses", boxscores.loaded_responses(self.feeds.boxscore_feed, self.games))
 
     @cached_property
     def pending_boxscores(self) -> DataFrame:
         return boxscores.pending_boxscores(self.games, self.feeds.boxscore_feed)
 
     def stat_table(self, table: str) -> DataFrame:
+        """One of the six stat tables, built and stored on first use."""
+        if table not in self._stat_tables:
+            lines = boxscores.stat_lines(self.feeds.boxscore_feed, self.loaded_boxscores, table)
+            self._stat_tables[table] = self._stored(table, lines)
         return self._stat_tables[table]
 
     @cached_property
     def _stat_tables(self) -> dict[str, DataFrame]:
-        return {table: boxscores.stat_lines(self.feeds.boxscore_feed, self.loaded_boxscores, table)
-                for _, table, _ in STAT_CATEGORIES}
+        return {}
 
     @cached_property
     def offensive_tables(self) -> dict[str, DataFrame]:
-        return {t: self._stat_tables[t] for t in OFFENSIVE_TABLES}
+        return {t: self.stat_table(t) for t in OFFENSIVE_TABLES}
 
     @cached_property
     def rosters(self) -> DataFrame:
-        return boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores)
+        return self._stored("rosters", boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores))
 
     # ---- wide statistics and points
     @cached_property
@@ -83,7 +106,7 @@ class League:
     @cached_property
     def offensive_player_stats(self) -> DataFrame:
         """The wide offensive table with actual fantasy points."""
-        return stats.with_actual_points(stats.offensive_player_stats(self.offensive_tables))
+        return self._stored("offensive_player_stats", stats.with_actual_points(stats.offensive_player_stats(self.offensive_tables)))
 
     @cached_property
     def defense_keys(self) -> DataFrame:
@@ -108,7 +131,7 @@ class League:
 
     @cached_property
     def team_games(self) -> DataFrame:
-        return schedule.team_games(self.games, self.upcoming_games, self.lookback)
+        return self._stored("team_games", schedule.team_games(self.games, self.upcoming_games, self.lookback))
 
     @cached_property
     def upcoming_team_games(self) -> DataFrame:
@@ -116,8 +139,8 @@ class League:
 
     @cached_property
     def game_player_status(self) -> DataFrame:
-        return status.game_player_status(self.rosters, self.loaded_boxscores, self.offensive_player_stats,
-                                         self.team_games, self.lookback)
+        return self._stored("game_player_status", status.game_player_status(
+            self.rosters, self.loaded_boxscores, self.offensive_player_stats, self.team_games, self.lookback))
 
     @cached_property
     def latest_game_per_team(self) -> DataFrame:
@@ -132,3 +155,72 @@ class League:
     @cached_property
     def stored_final_games(self) -> DataFrame:
         return self.games.filter(F.col("event_status") == ingest.FINAL)
+
+    # ---- stand-in projections and their points
+    @cached_property
+    def naive_player_projections(self) -> DataFrame:
+        return projections.naive_player_projections(self.team_games, self.upcoming_team_games,
+                                                    self.offensive_player_stats, self.projected_statuses)
+
+    @cached_property
+    def naive_defense_projections(self) -> DataFrame:
+        return projections.naive_defense_projections(self.team_games, self.upcoming_team_games,
+                                                     self.defensive_team_stats,
+                                                     self.stat_table("defensive_player_stats"))
+
+    @cached_property
+    def player_projections(self) -> DataFrame:
+        """Player projections feeding salaries and lineups (lookback means unless replaced)."""
+        return self.naive_player_projections
+
+    @cached_property
+    def defense_projections(self) -> DataFrame:
+        return self.naive_defense_projections
+
+    @cached_property
+    def scored_player_projections(self) -> DataFrame:
+        return self._stored("player_projection_points",
+                            projections.score_player_projections(self.player_projections, self.games))
+
+    @cached_property
+    def scored_defense_projections(self) -> DataFrame:
+        return self._stored("defense_projection_points",
+                            projections.score_defense_projections(self.defense_projections))
+
+    # ---- salaries and lineups
+    @cached_property
+    def salaries(self) -> DataFrame:
+        return self._stored("salaries", salaries.read_salary_sheets(self.feeds.salary_sheet))
+
+    @cached_property
+    def player_proj_points(self) -> DataFrame:
+        return salaries.player_proj_points(self.scored_player_projections, self.players, self.teams)
+
+    @cached_property
+    def player_salary_pairs(self) -> DataFrame:
+        return salaries.match_player_salaries(self.salaries, self.player_proj_points, self.leagues)
+
+    @cached_property
+    def defense_salary_pairs(self) -> DataFrame:
+        return salaries.match_defense_salaries(self.salaries, self.teams, self.leagues,
+                                               self.scored_defense_projections)
+
+    @cached_property
+    def dated_salaries(self) -> DataFrame:
+        return self._stored("dated_salaries", salaries.date_salaries(
+            self.salaries, self.player_salary_pairs, self.defense_salary_pairs, self.upcoming_games))
+
+    @cached_property
+    def candidate_pools(self) -> DataFrame:
+        players = salaries.slate_pairs(self.player_salary_pairs, self.dated_salaries, self.upcoming_games)
+        teams = salaries.slate_pairs(self.defense_salary_pairs, self.dated_salaries, self.upcoming_games)
+        return self._stored("candidate_pools", lineups.candidate_pools(players, teams))
+
+    @cached_property
+    def best_lineups(self) -> DataFrame:
+        return self._stored("best_lineups", lineups.best_lineups(self.candidate_pools, self.players,
+                                                                 self.upcoming_team_games))
+
+    @cached_property
+    def lineup_report(self) -> DataFrame:
+        return lineups.lineup_report(self.best_lineups, self.players, self.teams)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import ingest
+from gridcast.operators import features, ingest, projections, quality, reports
+from gridcast.operators import salaries as salaries_ops
 from gridcast.operators.stats import KEY
 from gridcast.plans.league import League
-from gridcast.rules import OFFENSIVE_MEASURES
+from gridcast.rules import OFFENSIVE_MEASURES, STAT_CATEGORIES
 
 GAME_COLUMNS = list(ingest.GAME_COLUMNS)
 
@@ -113,3 +114,180 @@ def latest_game_per_team(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_player_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return _league(spark, folder).projected_statuses
+
+
+# ---- feed quality
+def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows and nested entries per feed and reason."""
+    f = _league(spark, folder).feeds
+    return quality.quarantine_counts(f.boxscore_feed, f.player_feed, f.game_feed, f.salary_sheet)
+
+
+def feed_repeat_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated and conflicting rows of every raw feed by its natural key."""
+    f = _league(spark, folder).feeds
+    parts = [quality.repeat_audit(f.team_feed, "team_feed", ["team_id"], "fetched_at"),
+             quality.repeat_audit(f.player_feed, "player_feed", ["player_id"], "fetched_at"),
+             quality.repeat_audit(f.game_feed, "game_feed", ["game_id"], "fetched_at"),
+             quality.repeat_audit(f.boxscore_feed, "boxscore_feed", ["game_id"], "fetched_at"),
+             quality.repeat_audit(f.salary_sheet, "salary_sheet", ["sheet_id", "name", "team", "position"],
+                                  "uploaded_at")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def late_final_results(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_final_results(_league(spark, folder).feeds.game_feed)
+
+
+def player_team_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.player_team_history(_league(spark, folder).feeds.player_feed)
+
+
+def upsert_games_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Games where the latest fetch of each game wins, merged in one batch."""
+    rows = ingest.upsert_games_latest(None, _league(spark, folder).feeds.game_feed)
+    return ingest.game_columns(rows)
+
+
+def unloaded_final_games(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.unloaded_final_games(lg.pending_boxscores, lg.games, lg.feeds.boxscore_feed)
+
+
+# ---- reports
+def team_season_offense(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.team_season_offense(lg.offensive_player_stats, lg.games)
+
+
+def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.player_season_totals(lg.offensive_player_stats, lg.games)
+
+
+def defense_allowed_averages(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.defense_allowed_averages(lg.defensive_team_stats, lg.games)
+
+
+def league_allowed_averages(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.league_allowed_averages(lg.defensive_team_stats, lg.games)
+
+
+def defense_vs_position(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.defense_vs_position(lg.offensive_player_stats, lg.games, lg.players)
+
+
+def starter_rates(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.starter_rates(lg.game_player_status, lg.games)
+
+
+def receiver_depth_chart(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.receiver_depth_chart(lg.team_games, lg.upcoming_team_games,
+                                        lg.stat_table("receiving_stats"), lg.players)
+
+
+def player_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.player_consistency(lg.offensive_player_stats, lg.games)
+
+
+def top_weekly_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.top_weekly_scorers(lg.offensive_player_stats, lg.games)
+
+
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    tables = [lg.stat_table(t) for _, t, _ in STAT_CATEGORIES]
+    return reports.approx_distinct_players(tables, lg.games)
+
+
+def approx_point_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.approx_point_percentiles(lg.offensive_player_stats, lg.players)
+
+
+def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return reports.player_game_log(lg.offensive_player_stats, lg.games, lg.game_player_status)
+
+
+def holdout_split(spark: SparkSession, folder: str, seed: int = 7, test_fraction: float = 0.25) -> DataFrame:
+    """A repeatable train/test split of player-game rows, by a seeded hash of the key."""
+    keys = _league(spark, folder).offensive_player_stats.select(*KEY)
+    return keys.withColumn("is_test", features.hash_split(seed, test_fraction))
+
+
+# ---- stand-in projections, scoring and backtest
+def naive_player_projections(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).naive_player_projections
+
+
+def naive_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).naive_defense_projections
+
+
+def score_player_projections(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).scored_player_projections
+
+
+def score_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).scored_defense_projections
+
+
+def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return projections.backtest_lookback_means(lg.team_games, lg.offensive_player_stats, lg.games)
+
+
+# ---- salaries and lineups
+def read_salary_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).salaries.select(
+        "sheet_id", "league_code", "name", "team", "position", "salary", "game_date", "uploaded_at")
+
+
+def player_proj_points(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).player_proj_points
+
+
+def match_player_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).player_salary_pairs.drop("league_code")
+
+
+def match_defense_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).defense_salary_pairs.drop("league_code")
+
+
+def date_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).dated_salaries.select(
+        "sheet_id", "name", "team", "position", "salary", "game_date", "rejected")
+
+
+def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).candidate_pools
+
+
+def best_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).best_lineups
+
+
+def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _league(spark, folder).lineup_report
+
+
+def salary_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return salaries_ops.salary_value_report(lg.salaries, lg.offensive_player_stats, lg.players, lg.teams, lg.games)
+
+
+def slate_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    lg = _league(spark, folder)
+    return salaries_ops.slate_match_summary(lg.dated_salaries, lg.player_salary_pairs, lg.defense_salary_pairs)
