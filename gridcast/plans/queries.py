@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import features, ingest, projections, quality, reports
 from gridcast.operators import salaries as salaries_ops
 from gridcast.operators.stats import KEY
+from gridcast.plans import modeling
 from gridcast.plans.league import League
 from gridcast.rules import OFFENSIVE_MEASURES, STAT_CATEGORIES
 
@@ -291,3 +292,33 @@ def salary_value_report(spark: SparkSession, folder: str) -> DataFrame:
 def slate_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     lg = _league(spark, folder)
     return salaries_ops.slate_match_summary(lg.dated_salaries, lg.player_salary_pairs, lg.defense_salary_pairs)
+
+
+# ---- features and models
+def player_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of past (training) and upcoming (scoring) player games."""
+    return modeling.player_features(_league(spark, folder))
+
+
+def defense_features(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.defense_features(_league(spark, folder))
+
+
+def prepare_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.prepare_model_matrix(_league(spark, folder))
+
+
+def project_players(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.project_players(_league(spark, folder))
+
+
+def project_defenses(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.project_defenses(_league(spark, folder))
+
+
+def tune_projection_models(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.tune_projection_models(_league(spark, folder))
+
+
+def backtest_projections(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.backtest_projections(_league(spark, folder))
