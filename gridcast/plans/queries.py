@@ -15,6 +15,8 @@ from gridcast.operators import salaries as salaries_ops
 from gridcast.operators.stats import KEY
 from gridcast.plans import modeling
 from gridcast.plans.league import League
+from gridcast.sources.feeds import feed_path
+from gridcast.streaming import jobs as stream_jobs
 from gridcast.rules import OFFENSIVE_MEASURES, STAT_CATEGORIES
 
 GAME_COLUMNS = list(ingest.GAME_COLUMNS)
@@ -322,3 +324,30 @@ def tune_projection_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_projections(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.backtest_projections(_league(spark, folder))
+
+
+# ---- streams
+def stream_game_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored games kept current from the game feed read as a stream."""
+    return stream_jobs.stream_games(spark, feed_path(folder, "game_feed"))
+
+
+def stream_salary_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.stream_salary_uploads(spark, feed_path(folder, "salary_sheet"))
+
+
+def stream_boxscore_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams games and box scores, stores the six stat tables and statuses, returns the wide table."""
+    lg = stream_jobs.stream_boxscore_ingest(spark, feed_path(folder, "game_feed"), feed_path(folder, "boxscore_feed"))
+    for _, table, _ in STAT_CATEGORIES:
+        lg.stat_table(table)
+    lg.game_player_status
+    return lg.offensive_player_stats.select(*KEY, *OFFENSIVE_MEASURES)
+
+
+def stream_live_fantasy_points(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.stream_live_fantasy_points(spark, feed_path(folder, "boxscore_feed"))
+
+
+def stream_final_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.stream_final_counts(spark, feed_path(folder, "game_feed"))
