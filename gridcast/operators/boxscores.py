@@ -49,9 +49,11 @@ def _entries(feed: DataFrame, root: str, array_path: str, player_path: str,
     parts = []
     for n, side in enumerate(SIDES):
         base = f"{root}.teams.{side}"
-        exploded = feed.select(
-            "game_id", "fetched_at", F.col(f"{base}.team_id").alias("team_id"),
-            F.posexplode(f"{base}.{array_path}").alias("_pos", "_e"))
+        # Project the side's team and array first, so the scan reads only those nested columns.
+        side_rows = feed.select("game_id", "fetched_at", F.col(f"{base}.team_id").alias("team_id"),
+                                F.col(f"{base}.{array_path}").alias("_arr"))
+        exploded = side_rows.select("game_id", "fetched_at", "team_id",
+                                    F.posexplode("_arr").alias("_pos", "_e"))
         parts.append(exploded.select(
             "game_id", "fetched_at", "team_id",
             F.col(f"_e.{player_path}").alias("player_id"),

@@ -84,27 +84,48 @@ def _pairs(pools: DataFrame, name: str, first: str, second: str) -> DataFrame:
                     (F.col(f"{first}_points") + F.col(f"{second}_points")).alias(f"{first}_{second}_points")))
 
 
-def quarterback_defense_pairs(pools: DataFrame, players: DataFrame, upcoming_team_games: DataFrame) -> DataFrame:
-    """Valid (QB, DST) pairs: the QB's team has an upcoming game, and the DST is not its opponent."""
-    qb = _pool(pools, "QB", "qb")
-    dst = _pool(pools, "DST", "dst")
+def upcoming_opponents(players: DataFrame, upcoming_team_games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(qb, dst) pairs barred because the defense plays the QB's current team in an upcoming
+    game, and the QBs whose team has an upcoming game at all."""
     teams = players.select(F.col("player_id").alias("qb"), F.col("current_team_id").alias("team_id"))
     playing = upcoming_team_games.select("team_id", "opp_team_id")
-    opponents = teams.join(playing, "team_id").select("qb", F.col("opp_team_id").alias("dst"))
+    barred = teams.join(playing, "team_id").select("qb", F.col("opp_team_id").alias("dst"))
     with_game = teams.join(playing.select("team_id").distinct(), "team_id", "left_semi").select("qb")
-    return (qb.join(with_game, "qb", "left_semi").join(dst, "sheet_id")
-            .join(opponents, ["qb", "dst"], "left_anti")
+    return barred, with_game
+
+
+def quarterback_defense_pairs(pools: DataFrame, barred: DataFrame, with_game: DataFrame) -> DataFrame:
+    """Valid (QB, DST) pairs of each sheet.
+
+    `barred` (qb, dst) and `with_game` (qb) may also carry `sheet_id` to apply per sheet.
+    """
+    qb = _pool(pools, "QB", "qb")
+    dst = _pool(pools, "DST", "dst")
+    game_keys = [c for c in ("sheet_id", "qb") if c in with_game.columns]
+    barred_keys = [c for c in ("sheet_id", "qb", "dst") if c in barred.columns]
+    return (qb.join(with_game.select(*game_keys).distinct(), game_keys, "left_semi").join(dst, "sheet_id")
+            .join(barred.select(*barred_keys), barred_keys, "left_anti")
             .select("sheet_id", "qb", "dst", (F.col("qb_salary") + F.col("dst_salary")).alias("qd_salary"),
                     (F.col("qb_points") + F.col("dst_points")).alias("qd_points")))
 
 
 def best_lineups(pools: DataFrame, players: DataFrame, upcoming_team_games: DataFrame,
                  cap: int = SALARY_CAP) -> DataFrame:
-    """The highest-projected feasible lineup of every sheet; sheets with none give no row.
+    """The highest-projected feasible lineup of every open sheet; sheets with none give no row.
+
+    A QB's team is his current team; the defense may not be its upcoming opponent.
+    """
+    barred, with_game = upcoming_opponents(players, upcoming_team_games)
+    return best_lineups_with(pools, barred, with_game, cap)
+
+
+def best_lineups_with(pools: DataFrame, barred: DataFrame, with_game: DataFrame,
+                      cap: int = SALARY_CAP) -> DataFrame:
+    """The best feasible lineup per sheet under given QB/DST rules.
 
     Ties go to the lower total salary, then to smaller ids in slot order.
     """
-    qd = quarterback_defense_pairs(pools, players, upcoming_team_games)
+    qd = quarterback_defense_pairs(pools, barred, with_game)
     budget = qd.groupBy("sheet_id").agg((F.lit(cap) - F.min("qd_salary")).alias("_budget"))
     rb = _pool(pools, "RB", "rb").join(budget, "sheet_id")
     trio = (rb.join(_pairs(pools, "WR", "wr1", "wr2"), "sheet_id")

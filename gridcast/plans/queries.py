@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import features, ingest, projections, quality, reports
 from gridcast.operators import salaries as salaries_ops
 from gridcast.operators.stats import KEY
-from gridcast.plans import modeling
+from gridcast.plans import jobs, modeling
 from gridcast.plans.league import League
 from gridcast.sources.feeds import feed_path
 from gridcast.streaming import jobs as stream_jobs
@@ -351,3 +351,19 @@ def stream_live_fantasy_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_final_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.stream_final_counts(spark, feed_path(folder, "game_feed"))
+
+
+# ---- jobs
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the weekly refresh and returns the row count of every table it wrote."""
+    return jobs.weekly_refresh(_league(spark, folder))
+
+
+def daily_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily model projections and lineup search; returns the stored lineups by slot."""
+    return jobs.daily_update(_league(spark, folder))
+
+
+def historical_lineup_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Lineups chosen for past sheets from as-of projections, with the points they scored."""
+    return jobs.historical_lineup_backtest(_league(spark, folder))
