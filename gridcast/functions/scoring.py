@@ -43,10 +43,11 @@ def rounded_target(col: Column | str) -> Column:
 
 
 def projected_points(with_bonus: Column | bool = True, inclusive: bool = True,
-                     null_as_zero: bool = False) -> Column:
+                     null_as_zero: bool = False, stored: bool = True) -> Column:
     """Points from projected targets; a null target makes the result null unless `null_as_zero`.
 
     `with_bonus` says per row whether yardage bonuses apply (a boolean column or a constant).
+    With `stored` the exact sum is rounded to the 6-decimal type projections are stored in.
     """
     values = {m: rounded_target(m) for m in POINT_WEIGHTS}
     if null_as_zero:
@@ -57,7 +58,7 @@ def projected_points(with_bonus: Column | bool = True, inclusive: bool = True,
         total = base + bonus if with_bonus else base
     else:
         total = base + F.when(with_bonus, bonus).otherwise(F.lit(0))
-    return total.cast(PROJECTED)
+    return total.cast(PROJECTED) if stored else total
 
 
 def points_allowed(values: dict[str, Column]) -> Column:

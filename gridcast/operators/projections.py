@@ -82,7 +82,7 @@ def backtest_lookback_means(team_games: DataFrame, offense: DataFrame, games: Da
     targets = offense.select("game_id", "team_id", "player_id", *PLAYER_TARGETS)
     means = lookback_means(team_games, targets, PLAYER_TARGETS)
     projected = means.select("game_id", "team_id", "player_id",
-                             projected_points(with_bonus=True, inclusive=False, null_as_zero=True)
+                             projected_points(with_bonus=True, inclusive=False, null_as_zero=True, stored=False)
                              .alias("projected"))
     actual = offense.select("game_id", "team_id", "player_id", "fantasy_points")
     finals = games.filter(F.col("event_status") == FINAL).select("game_id", "league_id")
