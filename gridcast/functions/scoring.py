@@ -39,7 +39,7 @@ def actual_points() -> Column:
 def rounded_target(col: Column | str) -> Column:
     """A projected value rounded half up to 6 decimals."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("decimal(24,6)")
+    return c.cast("decimal(18,6)")
 
 
 def projected_points(with_bonus: Column | bool = True, inclusive: bool = True,
@@ -51,7 +51,7 @@ def projected_points(with_bonus: Column | bool = True, inclusive: bool = True,
     """
     values = {m: rounded_target(m) for m in POINT_WEIGHTS}
     if null_as_zero:
-        values = {m: F.coalesce(v, F.lit(0).cast("decimal(24,6)")) for m, v in values.items()}
+        values = {m: F.coalesce(v, F.lit(0).cast("decimal(18,6)")) for m, v in values.items()}
     base = _sum([values[m] * F.lit(w) for m, w in POINT_WEIGHTS.items()])
     bonus = yardage_bonus(inclusive, values)
     if isinstance(with_bonus, bool):
