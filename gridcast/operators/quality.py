@@ -61,19 +61,29 @@ def rejected_rows(players: DataFrame, games: DataFrame, salaries: DataFrame, box
     }
 
 
+def _row_digest(cols: list[str]) -> F.Column:
+    """A 96-bit digest of whole rows (two independent hashes), nested values included."""
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+
+
 def repeat_audit(df: DataFrame, table: str, keys: Sequence[str], fetched: str) -> DataFrame:
-    """One row: rows, distinct keys, exact copies and keys with conflicting content."""
-    total = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    variants = df.drop(fetched).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_v"))
-    by_key = variants.agg(F.count(F.lit(1)).alias("keys"),
-                          F.coalesce(F.sum(F.when(F.col("_v") >= 2, 1).otherwise(0)), F.lit(0))
-                          .cast("bigint").alias("conflicting_keys"))
-    one = F.lit(1).alias("_one")
-    joined = (total.select("*", one).join(distinct_rows.select("*", one), "_one")
-              .join(by_key.select("*", one), "_one"))
-    return joined.select(F.lit(table).alias("table_name"), "rows", "keys",
-                         (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"), "conflicting_keys")
+    """One row: rows, distinct keys, exact copies and keys with conflicting content.
+
+    Rows are compared through a 96-bit digest, so only (key, digest) pairs are shuffled, never
+    whole rows; two different rows of one key would have to collide in both hashes to count
+    as copies.
+    """
+    everything = [c for c in df.columns]
+    content = [c for c in df.columns if c != fetched]
+    digests = df.select(*keys, _row_digest(everything).alias("_row"), _row_digest(content).alias("_content"))
+    per_row = (digests.groupBy(*keys, "_row", "_content").agg(F.count(F.lit(1)).alias("_n")))
+    per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                                         F.count_distinct("_content").alias("_variants"))
+    out = per_key.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+                      F.count(F.lit(1)).alias("keys"),
+                      F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("bigint").alias("exact_copies"),
+                      F.count(F.when(F.col("_variants") >= 2, 1)).alias("conflicting_keys"))
+    return out.select(F.lit(table).alias("table_name"), "rows", "keys", "exact_copies", "conflicting_keys")
 
 
 def late_final_results(game_feed: DataFrame, min_delay_seconds: int = SECONDS_PER_WEEK) -> DataFrame:

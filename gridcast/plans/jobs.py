@@ -30,13 +30,15 @@ def weekly_refresh(lg: League) -> DataFrame:
     Returns the row count of every table written. The loaded-response marker is written after
     the stat and status tables it stands for, so a stopped run restarts cleanly.
     """
-    tables = {"teams": lg.teams, "players": lg.players, "games": lg.games}
+    tables = {"teams": lg._stored("teams", lg.teams), "players": lg._stored("players", lg.players),
+              "games": lg.games}
     for _, table, _ in STAT_CATEGORIES:
-        tables[table] = lg.stat_table(table)
+        tables[table] = lg._stored(table, lg.stat_table(table))
     tables["offensive_player_stats"] = lg.offensive_player_stats
     tables["defensive_team_stats"] = lg._stored("defensive_team_stats", lg.defensive_team_stats)
     tables["team_games"] = lg.team_games
     tables["game_player_status"] = lg.game_player_status
+    tables["salaries"] = lg._stored("salaries", lg.salaries)
     tables["projected_statuses"] = lg._stored("projected_statuses", lg.projected_statuses)
     f = lg.feeds
     for name, rows in quality.rejected_rows(f.player_feed, f.game_feed, f.salary_sheet, f.boxscore_feed).items():

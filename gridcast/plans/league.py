@@ -21,10 +21,12 @@ from gridcast.sources.feeds import FeedSet
 class League:
     """Derived tables of a feed set.
 
-    With `write_tables` (the default) each core table is written once as Parquet below the
-    session's checkpoint folder and read back, the way the weekly refresh stores its tables:
-    later plans start from the stored table instead of repeating its whole lineage, and a lost
-    executor costs a task, not the tables before it.
+    With `write_tables` (the default) each table that many later plans read (stored games,
+    loaded responses, wide statistics, team games, statuses, projections, dated salaries,
+    pools, lineups) is written once as Parquet below the session's checkpoint folder and read
+    back: later plans start from the stored table instead of repeating its whole lineage, and a
+    lost executor costs a task, not the tables before it. Tables read by a single plan (one stat
+    category, rosters, players, teams, salaries) stay inline in that plan.
     """
 
     def __init__(self, feeds: FeedSet, lookback: int = LOOKBACK_GAMES, write_tables: bool = True):
@@ -50,11 +52,11 @@ class League:
     # ---- base tables
     @cached_property
     def teams(self) -> DataFrame:
-        return self._stored("teams", ingest.load_teams(self.feeds.team_feed))
+        return ingest.load_teams(self.feeds.team_feed)
 
     @cached_property
     def players(self) -> DataFrame:
-        return self._stored("players", ingest.load_players(self.feeds.player_feed))
+        return ingest.load_players(self.feeds.player_feed)
 
     @cached_property
     def games_as_loaded(self) -> DataFrame:
@@ -83,7 +85,7 @@ class League:
         """One of the six stat tables, built and stored on first use."""
         if table not in self._stat_tables:
             lines = boxscores.stat_lines(self.feeds.boxscore_feed, self.loaded_boxscores, table)
-            self._stat_tables[table] = self._stored(table, lines)
+            self._stat_tables[table] = lines
         return self._stat_tables[table]
 
     @cached_property
@@ -96,7 +98,7 @@ class League:
 
     @cached_property
     def rosters(self) -> DataFrame:
-        return self._stored("rosters", boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores))
+        return boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores)
 
     # ---- wide statistics and points
     @cached_property
@@ -190,7 +192,7 @@ class League:
     # ---- salaries and lineups
     @cached_property
     def salaries(self) -> DataFrame:
-        return self._stored("salaries", salaries.read_salary_sheets(self.feeds.salary_sheet))
+        return salaries.read_salary_sheets(self.feeds.salary_sheet)
 
     @cached_property
     def player_proj_points(self) -> DataFrame:
