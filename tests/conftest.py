@@ -26,4 +26,8 @@ def sf_small() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_root()}/odd"
+    """The small copy of the tables with nulls, repeats and repeated keys, when present."""
+    folder = f"{data_root()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return folder
