@@ -39,7 +39,7 @@ def weekly_refresh(lg: League) -> DataFrame:
     tables["team_games"] = lg.team_games
     tables["game_player_status"] = lg.game_player_status
     tables["salaries"] = lg._stored("salaries", lg.salaries)
-    tables["projected_statuses"] = lg._stored("projected_statuses", lg.projected_statuses)
+    tables["projected_statuses"] = lg.projected_statuses
     f = lg.feeds
     for name, rows in quality.rejected_rows(f.player_feed, f.game_feed, f.salary_sheet, f.boxscore_feed).items():
         tables[f"rejected_{name}"] = lg._stored(f"rejected_{name}", rows)
@@ -85,6 +85,8 @@ def historical_lineup_backtest(lg: League) -> DataFrame:
     playing scores 0.
     """
     players, defenses = _past_projections(lg)
+    players = lg._stored("past_player_projections", players)
+    defenses = lg._stored("past_defense_projections", defenses)
     sal = lg.salaries.filter(F.col("game_date").isNotNull())
     games = lg.games.filter(F.col("event_status") == FINAL).select("game_id", F.to_date("date_start").alias("_day"))
     codes = lg.teams.join(lg.leagues.select("league_id", "league_code"), "league_id").select(
@@ -98,16 +100,19 @@ def historical_lineup_backtest(lg: League) -> DataFrame:
                            player_name_key("name").alias("_name"), team_code_key("team").alias("_team"))
                    .join(player_side, ["_name", "_team", "league_code", "_day"])
                    .filter(F.col("proj_points") != 0))
+    player_rows = lg._stored("past_player_candidates", player_rows)
     defense_side = (defenses.join(context, ["game_id", "team_id"])
                     .join(codes.select("team_id", F.col("nickname").alias("_name"), "league_code"), "team_id"))
     defense_rows = (sal.select("sheet_id", "league_code", "salary", F.col("game_date").alias("_day"),
                                F.trim("name").alias("_name"))
                     .join(defense_side, ["_name", "league_code", "_day"])
                     .filter(F.col("proj_points").isNotNull() & (F.col("proj_points") != 0)))
-    pools = lineups.candidate_pools(player_rows, defense_rows)
+    defense_rows = lg._stored("past_defense_candidates", defense_rows)
+    pools = lg._stored("past_candidate_pools", lineups.candidate_pools(player_rows, defense_rows))
     qb_games = player_rows.filter(F.col("position") == "QB").select(
         "sheet_id", F.col("player_id").alias("qb"), F.col("opp_team_id").alias("dst"))
-    chosen = lineups.best_lineups_with(pools, qb_games, qb_games.select("sheet_id", "qb"))
+    chosen = lg._stored("past_best_lineups",
+                        lineups.best_lineups_with(pools, qb_games, qb_games.select("sheet_id", "qb")))
     return _score_lineups(lg, chosen, player_rows, defense_rows)
 
 

@@ -150,9 +150,9 @@ class League:
 
     @cached_property
     def projected_statuses(self) -> DataFrame:
-        return status.project_player_statuses(self.game_player_status, self.latest_game_per_team,
-                                              self.upcoming_team_games, self.team_games, self.players,
-                                              self.lookback)
+        return self._stored("projected_statuses", status.project_player_statuses(
+            self.game_player_status, self.latest_game_per_team, self.upcoming_team_games, self.team_games,
+            self.players, self.lookback))
 
     @cached_property
     def stored_final_games(self) -> DataFrame:
