@@ -27,23 +27,27 @@ def weekly_refresh(lg: League) -> DataFrame:
     """Feeds to base tables, stat tables, wide statistics with points, team games and projected
     statuses, written in dependency order; rejected feed rows are written apart.
 
-    Returns the row count of every table written. The loaded-response marker is written after
-    the stat and status tables it stands for, so a stopped run restarts cleanly.
+    With `League(previous=...)` only responses of games not loaded by the earlier run are
+    flattened, and statuses are recomputed only for games they can affect. Each run writes a
+    new folder (`lg.folder`), so a stopped run leaves the previous tables intact.
+
+    Returns the row count of every table written.
     """
     tables = {"teams": lg._stored("teams", lg.teams), "players": lg._stored("players", lg.players),
               "games": lg.games}
     for _, table, _ in STAT_CATEGORIES:
-        tables[table] = lg._stored(table, lg.stat_table(table))
+        tables[table] = lg.stat_table(table) if lg.previous else lg._stored(table, lg.stat_table(table))
     tables["offensive_player_stats"] = lg.offensive_player_stats
     tables["defensive_team_stats"] = lg._stored("defensive_team_stats", lg.defensive_team_stats)
     tables["team_games"] = lg.team_games
+    tables["rosters"] = lg.rosters if lg.previous else lg._stored("rosters", lg.rosters)
     tables["game_player_status"] = lg.game_player_status
     tables["salaries"] = lg._stored("salaries", lg.salaries)
     tables["projected_statuses"] = lg.projected_statuses
     f = lg.feeds
     for name, rows in quality.rejected_rows(f.player_feed, f.game_feed, f.salary_sheet, f.boxscore_feed).items():
         tables[f"rejected_{name}"] = lg._stored(f"rejected_{name}", rows)
-    tables["loaded_responses"] = lg._stored("loaded_response_marker", lg.loaded_boxscores)
+    tables["loaded_responses"] = lg.loaded_boxscores
     return _row_counts(tables)
 
 

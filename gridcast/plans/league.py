@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import boxscores, ingest, lineups, projections, salaries, schedule, stats, status
 from gridcast.rules import LOOKBACK_GAMES, OFFENSIVE_TABLES
+from gridcast.operators.lookback import lookback_slots
 from gridcast.session import run_folder
+from gridcast.sources.sinks import replace_groups
 from gridcast.sources.feeds import FeedSet
 
 
@@ -29,24 +31,35 @@ class League:
     category, rosters, players, teams, salaries) stay inline in that plan.
     """
 
-    def __init__(self, feeds: FeedSet, lookback: int = LOOKBACK_GAMES, write_tables: bool = True):
+    def __init__(self, feeds: FeedSet, lookback: int = LOOKBACK_GAMES, write_tables: bool = True,
+                 previous: str | None = None):
         self.feeds = feeds
         self.spark: SparkSession = feeds.spark
         self.lookback = lookback
         self.write_tables = write_tables
+        self.previous = previous
         self._folder: str | None = None
 
+    def _previous(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.previous}/{name}")
+
+    @property
+    def folder(self) -> str:
+        """Where this league's tables are stored (one fresh folder per instance)."""
+        if self._folder is None:
+            self._folder = run_folder(self.spark, "tables")
+        return self._folder
+
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         if not self.write_tables:
             return df
-        if self._folder is None:
-            self._folder = run_folder(self.spark, "tables")
-        path = f"{self._folder}/{name}"
+        path = f"{self.folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, **kwargs) -> "League":
+        """The league of the feeds in `folder`; `previous` names the tables of an earlier run."""
         return cls(FeedSet(spark, folder), **kwargs)
 
     # ---- base tables
@@ -75,7 +88,18 @@ class League:
     @cached_property
     def loaded_boxscores(self) -> DataFrame:
         """(game_id, fetched_at) of the response loaded for each Final game."""
-        return self._stored("loaded_responses", boxscores.loaded_responses(self.feeds.boxscore_feed, self.games))
+        if self.previous is None:
+            return self._stored("loaded_responses", self.new_responses)
+        return self._stored("loaded_responses", self._previous("loaded_responses").unionByName(self.new_responses))
+
+    @cached_property
+    def new_responses(self) -> DataFrame:
+        """Responses to load in this run: all of them, or those of games not loaded before."""
+        chosen = boxscores.loaded_responses(self.feeds.boxscore_feed, self.games)
+        if self.previous is None:
+            return chosen
+        return self._stored("new_responses", chosen.join(self._previous("loaded_responses").select("game_id"),
+                                                         "game_id", "left_anti"))
 
     @cached_property
     def pending_boxscores(self) -> DataFrame:
@@ -84,7 +108,11 @@ class League:
     def stat_table(self, table: str) -> DataFrame:
         """One of the six stat tables, built and stored on first use."""
         if table not in self._stat_tables:
-            lines = boxscores.stat_lines(self.feeds.boxscore_feed, self.loaded_boxscores, table)
+            if self.previous is None:
+                lines = boxscores.stat_lines(self.feeds.boxscore_feed, self.loaded_boxscores, table)
+            else:
+                new = boxscores.stat_lines(self.feeds.boxscore_feed, self.new_responses, table)
+                lines = self._stored(table, self._previous(table).unionByName(new))
             self._stat_tables[table] = lines
         return self._stat_tables[table]
 
@@ -98,7 +126,10 @@ class League:
 
     @cached_property
     def rosters(self) -> DataFrame:
-        return boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores)
+        if self.previous is None:
+            return boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores)
+        new = boxscores.roster_statuses(self.feeds.boxscore_feed, self.new_responses)
+        return self._stored("rosters", self._previous("rosters").unionByName(new))
 
     # ---- wide statistics and points
     @cached_property
@@ -141,8 +172,24 @@ class League:
 
     @cached_property
     def game_player_status(self) -> DataFrame:
-        return self._stored("game_player_status", status.game_player_status(
-            self.rosters, self.loaded_boxscores, self.offensive_player_stats, self.team_games, self.lookback))
+        if self.previous is None:
+            return self._stored("game_player_status", status.game_player_status(
+                self.rosters, self.loaded_boxscores, self.offensive_player_stats, self.team_games, self.lookback))
+        # Newly loaded games, loaded games whose lookback window holds one, and games whose
+        # window moved (a late result entered the schedule) get their statuses recomputed.
+        new_games = self.new_responses.select("game_id")
+        new_team_games = self.team_games.join(new_games, "game_id", "left_semi").select("game_id", "team_id")
+        seeing = (lookback_slots(self.team_games, new_team_games, self.lookback)
+                  .select(F.col("target_game_id").alias("game_id")))
+        before = self._previous("team_games").select("game_id", "team_id", F.col("prev_game_id").alias("_before"))
+        moved = (self.team_games.join(before, ["game_id", "team_id"], "left")
+                 .filter(~F.col("prev_game_id").eqNullSafe(F.col("_before"))).select("game_id"))
+        affected = (new_games.unionByName(seeing).unionByName(moved).distinct()
+                    .join(self.loaded_boxscores.select("game_id"), "game_id", "left_semi"))
+        fresh = status.game_player_status(self.rosters.join(affected, "game_id", "left_semi"), affected,
+                                          self.offensive_player_stats, self.team_games, self.lookback)
+        return self._stored("game_player_status",
+                            replace_groups(self._previous("game_player_status"), fresh, affected))
 
     @cached_property
     def latest_game_per_team(self) -> DataFrame:
