@@ -48,7 +48,7 @@ def candidate_pools(player_candidates: DataFrame, defense_candidates: DataFrame)
     """Per sheet, pool and band: the best values (salary per projected point), ranked from 1.
 
     An entity appears once per pool and band with its lowest value; ties go to the smaller id.
-    A negative projection gives a negative value and ranks first, as in the source rules.
+    A negative projection gives a negative value and so ranks first.
     """
     players = _memberships(player_candidates.withColumn("entity_id", F.col("player_id")), "player")
     teams = _memberships(defense_candidates.withColumn("entity_id", F.col("team_id")), "team")

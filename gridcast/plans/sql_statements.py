@@ -39,7 +39,7 @@ def _ordered_steps(needs: list[str]) -> list[str]:
 
 
 @cache
-def reference_sql(query: str) -> str:
+def statement(query: str) -> str:
     """The full SQL statement for one query, shared steps included."""
     needs, body = _parse(SQL_DIR / f"{query}.sql")
     steps = _ordered_steps(needs)
@@ -55,5 +55,5 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in available()}
+def all_statements() -> dict[str, str]:
+    return {name: statement(name) for name in available()}
