@@ -45,21 +45,23 @@ def pending_boxscores(games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
 
 def _entries(feed: DataFrame, root: str, array_path: str, player_path: str,
              fields: Sequence[str]) -> DataFrame:
-    """Array entries of both sides as rows, with team, player and an ordering number."""
-    parts = []
-    for n, side in enumerate(SIDES):
-        base = f"{root}.teams.{side}"
-        # Project the side's team and array first, so the scan reads only those nested columns.
-        side_rows = feed.select("game_id", "fetched_at", F.col(f"{base}.team_id").alias("team_id"),
-                                F.col(f"{base}.{array_path}").alias("_arr"))
-        exploded = side_rows.select("game_id", "fetched_at", "team_id",
-                                    F.posexplode("_arr").alias("_pos", "_e"))
-        parts.append(exploded.select(
-            "game_id", "fetched_at", "team_id",
-            F.col(f"_e.{player_path}").alias("player_id"),
-            (F.lit(n * _SIDE_STRIDE) + F.col("_pos")).alias("_ord"),
-            *[F.col(f"_e.{f}").alias(f) for f in fields]))
-    return parts[0].unionByName(parts[1])
+    """Array entries of both sides as rows, with team, player and an ordering number.
+
+    The two sides become two rows first (`inline`), then one `posexplode` flattens their
+    arrays, so each category costs one scan that reads only its own nested columns.
+    """
+    sides = F.array(*[F.struct(F.lit(n).alias("_side"),
+                               F.col(f"{root}.teams.{side}.team_id").alias("team_id"),
+                               F.col(f"{root}.teams.{side}.{array_path}").alias("_arr"))
+                      for n, side in enumerate(SIDES)])
+    per_side = feed.select("game_id", "fetched_at", F.inline(sides))
+    exploded = per_side.select("game_id", "fetched_at", "team_id", "_side",
+                               F.posexplode("_arr").alias("_pos", "_e"))
+    return exploded.select(
+        "game_id", "fetched_at", "team_id",
+        F.col(f"_e.{player_path}").alias("player_id"),
+        (F.col("_side").cast("long") * F.lit(_SIDE_STRIDE) + F.col("_pos")).alias("_ord"),
+        *[F.col(f"_e.{f}").alias(f) for f in fields])
 
 
 def _first_line_per_key(entries: DataFrame, chosen: DataFrame, fields: Sequence[str]) -> DataFrame:
