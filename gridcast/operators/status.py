@@ -13,9 +13,9 @@ STATUS_COLUMNS = ("game_id", "team_id", "player_id", "is_starter", "is_inactive"
 
 def recently_active(team_games: DataFrame, rows: DataFrame, n: int = LOOKBACK_GAMES) -> DataFrame:
     """(game_id, team_id, player_id) for every team game whose lookback window holds a row of
-    `rows` (game_id, team_id, player_id) for that team."""
+    `rows` (unique by game_id, team_id, player_id) for that team."""
     slots = lookback_slots(team_games, rows, n)
-    return (rows.select("team_id", "game_id", "player_id").distinct()
+    return (rows.select("team_id", "game_id", "player_id")
             .join(slots, ["team_id", "game_id"])
             .select(F.col("target_game_id").alias("game_id"), "team_id", "player_id")
             .distinct())
