@@ -75,47 +75,58 @@ def load_game_player_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- wide statistics
 def offense_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game, team and player with at least one offensive stat line."""
     return _league(spark, folder).offense_keys
 
 
 def offensive_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide offensive table: all 28 measures per game, team and player."""
     return _league(spark, folder).offensive_player_stats.select(*KEY, *OFFENSIVE_MEASURES)
 
 
 def actual_fantasy_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual fantasy points per game, team and player, in exact decimals."""
     return _league(spark, folder).offensive_player_stats.select(*KEY, "fantasy_points")
 
 
 def defense_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Both defending teams of every stored Final game."""
     return _league(spark, folder).defense_keys.select("game_id", "team_id")
 
 
 def defensive_team_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game and defending team, the 28 measures its opponent's offense produced."""
     return _league(spark, folder).defensive_team_stats
 
 
 def actual_defense_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual defense points per game: sacks, interceptions and the points-allowed tier."""
     return _league(spark, folder).actual_defense_points
 
 
 # ---- schedule and statuses
 def team_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's Final and next-slate games with home flag, opponent and lookback start."""
     return _league(spark, folder).team_games
 
 
 def next_slate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each league's earliest (season, week) among its Pre-Game games."""
     return _league(spark, folder).next_slate
 
 
 def upcoming_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games of each league's next slate with their local game day."""
     return _league(spark, folder).upcoming_games
 
 
 def latest_game_per_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's latest game with recorded player statuses."""
     return _league(spark, folder).latest_game_per_team.select("team_id", "game_id")
 
 
 def project_player_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected starters and inactive players for upcoming games."""
     return _league(spark, folder).projected_statuses
 
 
@@ -142,10 +153,12 @@ def feed_repeat_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_final_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Games whose first Final result arrived more than a week after kickoff."""
     return quality.late_final_results(_league(spark, folder).feeds.game_feed)
 
 
 def player_team_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's team assignments as intervals, one per change."""
     return quality.player_team_history(_league(spark, folder).feeds.player_feed)
 
 
@@ -156,69 +169,82 @@ def upsert_games_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unloaded_final_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league, Final games still waiting for a box score and how long."""
     lg = _league(spark, folder)
     return reports.unloaded_final_games(lg.pending_boxscores, lg.games, lg.feeds.boxscore_feed)
 
 
 # ---- reports
 def team_season_offense(spark: SparkSession, folder: str) -> DataFrame:
+    """Offensive totals and fantasy points per team and season."""
     lg = _league(spark, folder)
     return reports.team_season_offense(lg.offensive_player_stats, lg.games)
 
 
 def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Production and fantasy points per player, team and season."""
     lg = _league(spark, folder)
     return reports.player_season_totals(lg.offensive_player_stats, lg.games)
 
 
 def defense_allowed_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each defense allowed per game in a season, by category."""
     lg = _league(spark, folder)
     return reports.defense_allowed_averages(lg.defensive_team_stats, lg.games)
 
 
 def league_allowed_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """What defenses allowed per team game in each league and season."""
     lg = _league(spark, folder)
     return reports.league_allowed_averages(lg.defensive_team_stats, lg.games)
 
 
 def defense_vs_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Fantasy points each defense allowed per game to each position and season."""
     lg = _league(spark, folder)
     return reports.defense_vs_position(lg.offensive_player_stats, lg.games, lg.players)
 
 
 def starter_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each player was listed, started and inactive per team and season."""
     lg = _league(spark, folder)
     return reports.starter_rates(lg.game_player_status, lg.games)
 
 
 def receiver_depth_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's receivers for its upcoming game, ranked by lookback receiving yards."""
     lg = _league(spark, folder)
     return reports.receiver_depth_chart(lg.team_games, lg.upcoming_team_games,
                                         lg.stat_table("receiving_stats"), lg.players)
 
 
 def player_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each player's fantasy points per season (3 games or more)."""
     lg = _league(spark, folder)
     return reports.player_consistency(lg.offensive_player_stats, lg.games)
 
 
 def top_weekly_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best actual scores of every league week."""
     lg = _league(spark, folder)
     return reports.top_weekly_scorers(lg.offensive_player_stats, lg.games)
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct players with a stat line per league and season."""
     lg = _league(spark, folder)
     tables = [lg.stat_table(t) for _, t, _ in STAT_CATEGORIES]
     return reports.approx_distinct_players(tables, lg.games)
 
 
 def approx_point_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentiles of actual points per position."""
     lg = _league(spark, folder)
     return reports.approx_point_percentiles(lg.offensive_player_stats, lg.players)
 
 
 def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player-game with its game context, status and fantasy points."""
     lg = _league(spark, folder)
     return reports.player_game_log(lg.offensive_player_stats, lg.games, lg.game_player_status)
 
@@ -231,67 +257,82 @@ def holdout_split(spark: SparkSession, folder: str, seed: int = 7, test_fraction
 
 # ---- stand-in projections, scoring and backtest
 def naive_player_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookback means of the 12 scoring targets for players of upcoming games."""
     return _league(spark, folder).naive_player_projections
 
 
 def naive_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookback means of the defense targets for teams of upcoming games."""
     return _league(spark, folder).naive_defense_projections
 
 
 def score_player_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected fantasy points of player projections (bonuses for open games)."""
     return _league(spark, folder).scored_player_projections
 
 
 def score_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected defense points of defense projections."""
     return _league(spark, folder).scored_defense_projections
 
 
 def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias and mean absolute error of lookback-mean projections per league."""
     lg = _league(spark, folder)
     return projections.backtest_lookback_means(lg.team_games, lg.offensive_player_stats, lg.games)
 
 
 # ---- salaries and lineups
 def read_salary_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable salary rows with re-sent copies collapsed."""
     return _league(spark, folder).salaries.select(
         "sheet_id", "league_code", "name", "team", "position", "salary", "game_date", "uploaded_at")
 
 
 def player_proj_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected players with a matchable name and current team code."""
     return _league(spark, folder).player_proj_points
 
 
 def match_player_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary rows paired with projected players by name, team code and league."""
     return _league(spark, folder).player_salary_pairs.drop("league_code")
 
 
 def match_defense_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary rows paired with team defenses by trimmed nickname and league."""
     return _league(spark, folder).defense_salary_pairs.drop("league_code")
 
 
 def date_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary rows with dates filled from matched upcoming games, and a rejected flag."""
     return _league(spark, folder).dated_salaries.select(
         "sheet_id", "name", "team", "position", "salary", "game_date", "rejected")
 
 
 def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-value candidates per sheet, pool and salary band."""
     return _league(spark, folder).candidate_pools
 
 
 def best_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-projected lineup under the cap for every sheet with a feasible one."""
     return _league(spark, folder).best_lineups
 
 
 def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chosen lineup slot by slot with readable names."""
     return _league(spark, folder).lineup_report
 
 
 def salary_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Past salaries against actual points, as points per 1,000 salary."""
     lg = _league(spark, folder)
     return salaries_ops.salary_value_report(lg.salaries, lg.offensive_player_stats, lg.players, lg.teams, lg.games)
 
 
 def slate_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sheet: rows, matched player and defense rows, and dated rows."""
     lg = _league(spark, folder)
     return salaries_ops.slate_match_summary(lg.dated_salaries, lg.player_salary_pairs, lg.defense_salary_pairs)
 
@@ -303,26 +344,32 @@ def player_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def defense_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of past (training) and upcoming (scoring) team games."""
     return modeling.defense_features(_league(spark, folder))
 
 
 def prepare_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The scaled, one-hot player model matrix of both splits."""
     return modeling.prepare_model_matrix(_league(spark, folder))
 
 
 def project_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Model projections of the 12 targets for active players of upcoming games."""
     return modeling.project_players(_league(spark, folder))
 
 
 def project_defenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Model projections of the seven defense targets for upcoming team games."""
     return modeling.project_defenses(_league(spark, folder))
 
 
 def tune_projection_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated tree settings and Lasso penalties per target."""
     return modeling.tune_projection_models(_league(spark, folder))
 
 
 def backtest_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias and mean absolute error of model projections on a random holdout."""
     return modeling.backtest_projections(_league(spark, folder))
 
 
@@ -333,6 +380,7 @@ def stream_game_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_salary_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The salaries table after streaming every upload, each sheet once."""
     return stream_jobs.stream_salary_uploads(spark, feed_path(folder, "salary_sheet"))
 
 
@@ -346,10 +394,12 @@ def stream_boxscore_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_live_fantasy_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Live fantasy points from each game's latest box score response."""
     return stream_jobs.stream_live_fantasy_points(spark, feed_path(folder, "boxscore_feed"))
 
 
 def stream_final_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished games per league and UTC day from the game feed stream."""
     return stream_jobs.stream_final_counts(spark, feed_path(folder, "game_feed"))
 
 
