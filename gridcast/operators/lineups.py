@@ -119,21 +119,8 @@ def best_lineups(pools: DataFrame, players: DataFrame, upcoming_team_games: Data
     return best_lineups_with(pools, barred, with_game, cap)
 
 
-def best_lineups_with(pools: DataFrame, barred: DataFrame, with_game: DataFrame,
-                      cap: int = SALARY_CAP) -> DataFrame:
-    """The best feasible lineup per sheet under given QB/DST rules.
-
-    Ties go to the lower total salary, then to smaller ids in slot order.
-    """
-    qd = quarterback_defense_pairs(pools, barred, with_game)
-    budget = qd.groupBy("sheet_id").agg((F.lit(cap) - F.min("qd_salary")).alias("_budget"))
-    rb = _pool(pools, "RB", "rb").join(budget, "sheet_id")
-    trio = (rb.join(_pairs(pools, "WR", "wr1", "wr2"), "sheet_id")
-            .filter((F.col("rb") != F.col("wr1")) & (F.col("rb") != F.col("wr2")))
-            .select("sheet_id", "rb", "wr1", "wr2", "_budget",
-                    (F.col("rb_salary") + F.col("wr1_wr2_salary")).alias("_s3"),
-                    (F.col("rb_points") + F.col("wr1_wr2_points")).alias("_p3")))
-    flex = _pairs(pools, "FLEX", "flex1", "flex2")
+def _search(trio: DataFrame, flex: DataFrame, qd: DataFrame, cap: int) -> DataFrame:
+    """The best lineup per sheet over the given trios, FLEX pairs and QB/DST pairs."""
     used = F.array("rb", "wr1", "wr2")
     five = (trio.join(flex, "sheet_id")
             .filter(~F.array_contains(used, F.col("flex1")) & ~F.array_contains(used, F.col("flex2")))
@@ -152,7 +139,42 @@ def best_lineups_with(pools: DataFrame, barred: DataFrame, with_game: DataFrame,
                .withColumn("total_points", F.col("qd_points") + F.col("five_points")))
     ranked = F.struct((-F.col("total_points")).alias("neg"), "total_salary", "qb", "rb", "wr1", "wr2",
                       "flex1", "flex2", "dst")
-    best = lineups.groupBy("sheet_id").agg(F.min(ranked).alias("_b"))
+    return lineups.groupBy("sheet_id").agg(F.min(ranked).alias("_b"))
+
+
+def _best_few(df: DataFrame, points: str, k: int) -> DataFrame:
+    order = Window.partitionBy("sheet_id").orderBy(F.desc(points))
+    return df.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") <= k).drop("_k")
+
+
+def best_lineups_with(pools: DataFrame, barred: DataFrame, with_game: DataFrame,
+                      cap: int = SALARY_CAP, quick_size: int = 12) -> DataFrame:
+    """The best feasible lineup per sheet under given QB/DST rules.
+
+    Ties go to the lower total salary, then to smaller ids in slot order. Before the full
+    search, a quick search over the best few trios and FLEX pairs finds a feasible lineup;
+    trios whose best possible total (with the sheet's best FLEX pair and best QB/DST pair)
+    is below its points cannot reach or tie the optimum and are dropped. The result is exact.
+    """
+    qd = quarterback_defense_pairs(pools, barred, with_game)
+    bounds = qd.groupBy("sheet_id").agg((F.lit(cap) - F.min("qd_salary")).alias("_budget"),
+                                        F.max("qd_points").alias("_qd_best"))
+    rb = _pool(pools, "RB", "rb").join(bounds, "sheet_id")
+    trio = (rb.join(_pairs(pools, "WR", "wr1", "wr2"), "sheet_id")
+            .filter((F.col("rb") != F.col("wr1")) & (F.col("rb") != F.col("wr2")))
+            .select("sheet_id", "rb", "wr1", "wr2", "_budget", "_qd_best",
+                    (F.col("rb_salary") + F.col("wr1_wr2_salary")).alias("_s3"),
+                    (F.col("rb_points") + F.col("wr1_wr2_points")).alias("_p3")))
+    flex = _pairs(pools, "FLEX", "flex1", "flex2")
+    quick = (_search(_best_few(trio, "_p3", quick_size), _best_few(flex, "flex1_flex2_points", 2 * quick_size),
+                     qd, cap)
+             .select("sheet_id", (-F.col("_b.neg")).alias("_floor")))
+    flex_best = flex.groupBy("sheet_id").agg(F.max("flex1_flex2_points").alias("_flex_best"))
+    reachable = F.col("_p3") + F.col("_flex_best") + F.col("_qd_best") >= F.col("_floor")
+    kept = (trio.join(flex_best, "sheet_id").join(quick, "sheet_id", "left")
+            .filter(F.col("_floor").isNull() | reachable)
+            .drop("_flex_best", "_floor"))
+    best = _search(kept, flex, qd, cap)
     return best.select("sheet_id", "_b.qb", "_b.rb", "_b.wr1", "_b.wr2", "_b.flex1", "_b.flex2", "_b.dst",
                        F.col("_b.total_salary").cast("int").alias("total_salary"),
                        (-F.col("_b.neg")).cast(POINTS).alias("total_points"))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators.lineups import best_lineups
+from gridcast.operators.lineups import best_lineups, best_lineups_with, upcoming_opponents
 
 POOL_SCHEMA = "sheet_id long, pool string, band string, rank int, entity_id long, salary int, proj_points decimal(18,6)"
 
@@ -77,7 +77,8 @@ def _brute(pools, opponents, has_game, cap):
     return best
 
 
-def test_staged_search_equals_brute_force(spark):
+@pytest.mark.parametrize("quick_size", [1, 12])
+def test_staged_search_equals_brute_force(spark, quick_size):
     rng = random.Random(11)
     sheets, expected = {}, {}
     team_of = {}
@@ -98,8 +99,10 @@ def test_staged_search_equals_brute_force(spark):
     players = spark.createDataFrame(list(team_of.items()), "player_id long, current_team_id long")
     upcoming = spark.createDataFrame([(1, 10, 2), (1, 2, 10), (2, 11, 4), (2, 4, 11)],
                                      "game_id long, team_id long, opp_team_id long")
+    barred, with_game = upcoming_opponents(players, upcoming)
+    chosen = best_lineups_with(_pools(spark, sheets), barred, with_game, cap=cap, quick_size=quick_size)
     got = {r.sheet_id: (-r.total_points, r.total_salary, r.qb, r.rb, r.wr1, r.wr2, r.flex1, r.flex2, r.dst)
-           for r in best_lineups(_pools(spark, sheets), players, upcoming, cap=cap).collect()}
+           for r in chosen.collect()}
     assert got == {s: e for s, e in expected.items() if e is not None}
 
 
