@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gridcast.llm.text import text_bytes
 
@@ -219,9 +220,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     US social security numbers and full dates. Numbers that fail their validation stay, and so does all
     other text. Null and empty texts stay as they are; all other columns are kept.
     """
-    schema = docs.drop("replaced_values").schema.add("replaced_values", "long")
-    names = schema.names
     source = docs.drop("replaced_values")
+    schema = StructType([*source.schema, StructField("replaced_values", LongType())])
+    names = schema.names
     index = source.columns.index(text)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridcast.llm.labelled import fold, labelled_sample
 from gridcast.llm.text import text_slices, word_hashes, word_spans
@@ -231,7 +232,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text") -
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(shared.value.scores(batch.column(index)), pa.float64())], names=names)
 
-    return source.mapInArrow(score, source.schema.add("toxicity", "double"))
+    return source.mapInArrow(score, StructType([*source.schema, StructField("toxicity", DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
