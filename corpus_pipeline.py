@@ -14,7 +14,7 @@ from gridcast.llm.decontaminate import contaminated
 from gridcast.llm.jaccard import similar_documents
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.pseudonyms import pseudonymize, secret_key
-from gridcast.llm.tables import stored
+from gridcast.llm.tables import free_name, stored
 from gridcast.llm.token_files import vocabulary_path
 from gridcast.llm.toxicity import toxicity_model, toxicity_scores
 
@@ -22,14 +22,24 @@ from gridcast.llm.toxicity import toxicity_model, toxicity_scores
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents with a toxicity of at least one half, learned from all labels."""
     model = toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True))
-    return toxicity_scores(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity_scores(docs, model, score_name=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document of the smallest id of every group of near duplicates."""
-    groups = similar_documents(docs)
+    """Keeps the document of the smallest id of every group of near duplicates.
+
+    Repeated rows of the same id and text are kept once; documents without an id stay.
+    """
+    groups = stored(similar_documents(docs), "document-groups")
     repeated = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    twice = stored(groups.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+                   .where("rows > 1").select("doc_id"), "repeated-ids")
+    if twice.isEmpty():
+        return kept
+    return kept.join(twice, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +51,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts pseudonyms in place of personal values; every document stays."""
-    hidden = pseudonymize(docs, secret_key(spark))
+    count = free_name(docs, "replaced_values")
+    hidden = pseudonymize(docs, secret_key(spark), count_name=count)
     if "n_chars" in docs.columns:
-        hidden = hidden.withColumn("n_chars", F.when(F.col("replaced_values") > 0, F.length("text"))
+        hidden = hidden.withColumn("n_chars", F.when(F.col(count) > 0, F.length("text"))
                                    .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return hidden.select(*docs.columns)
 

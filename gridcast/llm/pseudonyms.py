@@ -213,17 +213,16 @@ def pseudonymized(text: str, permutation: Permutation) -> tuple[str, int]:
     return "".join([*out, text[at:]]), len(taken)
 
 
-def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replaces personal values in a text column; adds `replaced_values`, their number.
+def pseudonymize(docs: DataFrame, key: str, text: str = "text", count_name: str = "replaced_values") -> DataFrame:
+    """Replaces personal values in a text column and adds their number.
 
     Covers e-mail names, IP addresses, phone numbers, payment cards and IBANs with right check digits,
     US social security numbers and full dates. Numbers that fail their validation stay, and so does all
     other text. Null and empty texts stay as they are; all other columns are kept.
     """
-    source = docs.drop("replaced_values")
-    schema = StructType([*source.schema, StructField("replaced_values", LongType())])
+    schema = StructType([*docs.schema, StructField(count_name, LongType())])
     names = schema.names
-    index = source.columns.index(text)
+    index = docs.columns.index(text)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutation = Permutation(key.encode())
@@ -245,7 +244,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
             columns = [column if i == index else c for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=names)
 
-    return source.mapInArrow(replace, schema)
+    return docs.mapInArrow(replace, schema)
 
 
 def secret_key(spark: SparkSession) -> str:

@@ -15,7 +15,8 @@ from gridcast.llm.tables import stored
 ROW_OVERHEAD = 16
 GROUPS_PER_CELL = 50_000
 ROWS_PER_SLOT_RANGE = 100_000
-PIECES_PER_SHARD = 2
+# A group of copies stays whole up to this part of a shard; a heavier one is cut into pieces of the second part.
+LARGEST_GROUP, PIECE = 1 / 2, 1 / 16
 # Bytes count most in the dot product: they decide how long a shard takes to read.
 WEIGHTS = np.array([4.0, 1.0, 1.0])
 SPACES = " \t\n\x0b\f\r"
@@ -70,9 +71,9 @@ def shard_documents(docs: DataFrame, shards: int, tokens: Column | None = None,
     groups = rows.groupBy(*group).agg(F.sum("tokens").alias("group_tokens"), F.count(F.lit(1)).alias("n"))
     weight = F.greatest(F.col("n") * F.col("size") / max(total_size, 1),
                         F.col("group_tokens") / max(total_tokens, 1), F.col("n") / max(total_rows, 1))
-    pieces = F.ceil(weight * shards * PIECES_PER_SHARD)
-    # At most 3 * shards * PIECES_PER_SHARD groups are that heavy, whatever the size of the corpus.
-    heavy = groups.where((pieces > 1) & (F.col("n") > 1)).select(*group, pieces.alias("pieces"))
+    # At most 6 * shards groups are that heavy, whatever the size of the corpus.
+    heavy = groups.where((weight * shards > LARGEST_GROUP) & (F.col("n") > 1)) \
+        .select(*group, F.ceil(weight * shards / PIECE).alias("pieces"))
     rows = rows.join(F.broadcast(heavy), group, "left").withColumn(
         "piece", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(0))).drop("pieces")
 

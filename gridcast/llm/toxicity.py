@@ -221,18 +221,17 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column, per_class
     return fit_toxicity(sample["text"].tolist(), sample["label"].to_numpy())
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Adds `toxicity` (0 to 1) to every document. Null and empty texts score as a neutral word does."""
-    source = docs.drop("toxicity")
-    index, names = source.columns.index(text), [*source.columns, "toxicity"]
-    shared = source.sparkSession.sparkContext.broadcast(model)
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text", score_name: str = "toxicity") -> DataFrame:
+    """Adds a score (0 to 1) to every document. Null and empty texts score as a neutral word does."""
+    index, names = docs.columns.index(text), [*docs.columns, score_name]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(shared.value.scores(batch.column(index)), pa.float64())], names=names)
 
-    return source.mapInArrow(score, StructType([*source.schema, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema, StructField(score_name, DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
