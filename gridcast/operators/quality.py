@@ -62,16 +62,15 @@ def rejected_rows(players: DataFrame, games: DataFrame, salaries: DataFrame, box
 
 
 def _row_digest(cols: list[str]) -> F.Column:
-    """A 96-bit digest of whole rows (two independent hashes), nested values included."""
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    """A digest of whole rows in a text form that keeps nulls, nesting and the place of every value."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))
 
 
 def repeat_audit(df: DataFrame, table: str, keys: Sequence[str], fetched: str) -> DataFrame:
     """One row: rows, distinct keys, exact copies and keys with conflicting content.
 
-    Rows are compared through a 96-bit digest, so only (key, digest) pairs are shuffled, never
-    whole rows; two different rows of one key would have to collide in both hashes to count
-    as copies.
+    Rows are compared through SHA-256 digests, so only (key, digest) pairs are shuffled, never
+    whole rows.
     """
     everything = [c for c in df.columns]
     content = [c for c in df.columns if c != fetched]

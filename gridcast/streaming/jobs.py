@@ -22,8 +22,6 @@ from gridcast.rules import OFFENSIVE_TABLES
 from gridcast.sources.feeds import BOXSCORE_FEED, GAME_FEED, SALARY_SHEET, FeedSet
 from gridcast.streaming.runner import append_batch, read_log, read_stream, run_to_end, stream_folder
 
-LATE_ROWS = "61 days"
-
 
 def compact_games(batch: DataFrame) -> DataFrame:
     """The rows of a game-feed batch that decide stored games: first and first Final fetch."""
@@ -102,18 +100,19 @@ FINAL_COUNT_LOG = T.StructType([T.StructField("league_id", T.LongType()),
 
 
 def stream_final_counts(spark: SparkSession, game_feed_path: str) -> DataFrame:
-    """Finished games per league and UTC day, in one-day event-time windows with late rows."""
+    """Finished games per league and UTC day, in one-day event-time windows.
+
+    A row counts in its own window however late it comes: batches only add distinct games to a log.
+    """
     folder = stream_folder(spark, "final_counts", game_feed_path)
     rows = (ingest.not_preseason(read_stream(spark, game_feed_path, GAME_FEED))
             .filter(F.col("event_status.name") == ingest.FINAL)
-            .withWatermark("fetched_at", LATE_ROWS))
-    per_game = rows.groupBy("league_id", F.window("fetched_at", "1 day").alias("w"), "game_id").count()
+            .select("league_id", F.window("fetched_at", "1 day").start.alias("window_start"), "game_id"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select("league_id", F.col("w.start").alias("window_start"), "game_id"),
-                     folder, "final_games", batch_id)
+        append_batch(batch.distinct(), folder, "final_games", batch_id)
 
-    run_to_end(per_game, folder, "final_games", on_batch, output_mode="update")
+    run_to_end(rows, folder, "final_games", on_batch)
     log = read_log(spark, folder, "final_games", FINAL_COUNT_LOG)
     return (log.select("league_id", "window_start", "game_id").distinct()
             .groupBy("league_id", "window_start").agg(F.count(F.lit(1)).alias("games")))

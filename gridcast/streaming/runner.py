@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridcast.session import checkpoint_root
+from gridcast.session import checkpoint_root, path_exists
 
 
 def stream_folder(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -25,9 +25,11 @@ def stream_folder(spark: SparkSession, name: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}/{key}"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over a folder of Parquet files, or over one file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over a folder of Parquet files, or over one file; a batch takes all new files by default."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet"):
         # The file source lists folders; a one-file glob names a single file (or folder).
         parent, name = path.rsplit("/", 1)
@@ -45,10 +47,9 @@ def append_batch(df: DataFrame, folder: str, table: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """Everything appended to a log table (empty, with its schema, before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(log_path(folder, table))
-    except Exception:
+    if not path_exists(spark, log_path(folder, table)):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(log_path(folder, table))
 
 
 def run_to_end(stream: DataFrame, folder: str, name: str, on_batch: Callable[[DataFrame, int], None],

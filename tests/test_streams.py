@@ -9,17 +9,16 @@ from gridcast.streaming import jobs
 from tests.compare import rows_of_spark
 
 
-def _split_feed(spark, src_folder, name, parts, out_dir, by_time=None):
-    """Writes a feed as several files, in shuffled order or in ranges of `by_time`."""
-    df = read_feed(spark, src_folder, name)
-    df = df.repartitionByRange(parts, by_time) if by_time else df.repartition(parts)
+def _split_feed(spark, src_folder, name, parts, out_dir):
+    """Writes a feed as several files, in shuffled order."""
+    df = read_feed(spark, src_folder, name).repartition(parts)
     staging = os.path.join(out_dir, f"_{name}_parts")
     df.write.parquet(staging)
     return sorted(os.path.join(staging, f) for f in os.listdir(staging) if f.endswith(".parquet"))
 
 
-def _feed_in_two_steps(spark, odd, name, tmp_path, run, by_time=None):
-    files = _split_feed(spark, odd, name, 4, str(tmp_path), by_time)
+def _feed_in_two_steps(spark, odd, name, tmp_path, run):
+    files = _split_feed(spark, odd, name, 4, str(tmp_path))
     source = tmp_path / f"{name}_stream"
     source.mkdir()
     for f in files[:2]:
@@ -61,9 +60,8 @@ def test_stream_boxscores_wait_for_final_games(spark, odd, tmp_path):
 
 def test_stream_final_counts_equal_distinct_count(spark, odd, tmp_path):
     from pyspark.sql import functions as F
-    # Rows arrive in fetch order, as the feed promises (late by at most 60 days).
-    got = _feed_in_two_steps(spark, odd, "game_feed", tmp_path, lambda p: jobs.stream_final_counts(spark, p),
-                             by_time="fetched_at")
+    # The files hold the rows in no order, so many come months after later ones.
+    got = _feed_in_two_steps(spark, odd, "game_feed", tmp_path, lambda p: jobs.stream_final_counts(spark, p))
     feed = read_feed(spark, odd, "game_feed")
     want = (feed.filter(~F.col("event_type.event_type_id").eqNullSafe(0) & (F.col("event_status.name") == "Final"))
             .groupBy("league_id", F.window("fetched_at", "1 day").start.alias("window_start"))
