@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +158,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     doc = np.concatenate(docs_of)
     known, word = np.unique(np.concatenate(hashes_of), return_inverse=True)
     words = [spans[h] for h in known.tolist()]
+    doc, word = doc.astype(np.int32), word.astype(np.int32)
+    del docs_of, hashes_of, spans
 
     held = np.arange(len(texts)) % 5 == 0
     label = toxic.astype(bool)
@@ -176,7 +179,6 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     good = values > 1e-4 * values.max()
     half = vectors[:, good] / np.sqrt(values[good])  # kernel values times this give the Nystroem map
 
-    data, starts, ends = _word_table(words)
     value, weights, bias = ratio, None, 0.0
     order = np.lexsort((word, doc))
     doc, word = doc[order], word[order]
@@ -196,8 +198,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
         w = _svm(x, y, np.r_[count, np.maximum(in_clean[negative], 1)].astype(float))
         weights, bias = (features @ (half @ w[:-1]))[rows], float(w[-1])
-        value = np.concatenate([word_values(data, starts[i:i + 200_000], ends[i:i + 200_000], weights[:, None])[:, 0]
-                                for i in range(0, len(words), 200_000)]) + bias
+        value = np.concatenate([word_values(*_word_table(words[i:i + 50_000]), weights[:, None])[:, 0]
+                                for i in range(0, len(words), 50_000)]) + bias
     model = ToxicityModel(weights, bias, np.zeros(4))
     model.evidence = _logistic(model.evidence_of(column.filter(pa.array(held))), label[held].astype(float))
     return model
@@ -213,12 +215,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fits a model on at most `per_class` toxic and as many clean documents among the usable labels."""
-    sample = labelled_sample(docs, labels, "toxic", usable, per_class).toPandas() \
-        .sort_values("doc_id", ignore_index=True)
-    if sample["label"].nunique() < 2:
+    """Fits a model on at most `per_class` toxic and as many clean documents among the usable labels.
+
+    One task takes the sample, whose size is bounded, and returns the weights.
+    """
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches])
+        rows = rows.sort_values("doc_id", ignore_index=True)
+        if rows["label"].nunique() == 2:
+            model = fit_toxicity(rows["text"].tolist(), rows["label"].to_numpy().astype(int))
+            yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "evidence": [model.evidence]})
+
+    sample = labelled_sample(docs, labels, "toxic", usable, per_class)
+    fitted = sample.repartition(1).mapInPandas(fit, "weights binary, bias double, evidence array<double>").collect()
+    if not fitted:
         raise ValueError("the labels name no toxic or no clean document to learn from")
-    return fit_toxicity(sample["text"].tolist(), sample["label"].to_numpy())
+    weights, bias, evidence = fitted[0]
+    return ToxicityModel(np.frombuffer(bytes(weights)), bias, np.array(evidence))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text", score_name: str = "toxicity") -> DataFrame:
