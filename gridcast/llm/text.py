@@ -118,17 +118,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int = SHINGLE_WORDS)
     return out
 
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_WORD_STARTS = re.compile(r"(?<=\S)(?: (?=\S)|(?=\s))")
 _ODD_SPACES = re.compile(r"\s\s")
-_ANY_SPACE = re.compile(r"\s")
 
 
 class TokenEncoder:
     """Token ids of texts by a byte-level BPE file of the tokenizers library.
 
-    Byte-level BPE never merges across the start of a word, so each distinct word (with the space
-    before it) is encoded once and its ids are looked up afterwards. The memory of known words is
-    bounded: a full one starts anew. Strings that look like special tokens count as plain text.
+    Byte-level BPE never merges across the start of a word, so each distinct word is encoded once,
+    together with the white space before it, and its ids are looked up afterwards. A word that follows
+    a single space is known by its letters alone. The memory of known words is bounded: a full one
+    starts anew. Strings that look like special tokens count as plain text.
     """
 
     def __init__(self, path: str, known_words: int = 500_000) -> None:
@@ -145,21 +145,29 @@ class TokenEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words, many to a call: a line break between two words is always one id of its own."""
-        odd = [w for w in words if not w or _ANY_SPACE.search(w)]
-        for word, ids in zip(odd, self._plain([" " + w for w in odd]), strict=True):
+        spaced, lines, odd = [], [], []
+        for w in words:
+            if not w or w[-1].isspace() or "\n" in w[1:]:
+                odd.append(w)
+            elif w[0].isspace():
+                (lines if w[0] == "\n" and not w[1].isspace() else odd).append(w)
+            else:
+                spaced.append(w)
+        for word, ids in zip(odd, self._plain([w if w[:1].isspace() else " " + w for w in odd]), strict=True):
             self.ids[word] = np.array(ids, dtype="<u4").tobytes()
-        even = [w for w in words if w and not _ANY_SPACE.search(w)]
-        groups = [even[i:i + 50] for i in range(0, len(even), 50)]
-        for group, ids in zip(groups, self._plain([" " + "\n ".join(g) for g in groups]), strict=True):
-            ids = np.array(ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == self.line_break) * 4
-            coded = ids.tobytes()
-            for word, a, b in zip(group, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(coded)], strict=True):
-                self.ids[word] = coded[a:b]
+        for same, between, skip in ((spaced, "\n ", 4), (lines, "", 0)):
+            groups = [same[i:i + 200] for i in range(0, len(same), 200)]
+            for group, ids in zip(groups, self._plain([between[1:] + between.join(g) for g in groups]), strict=True):
+                ids = np.array(ids, dtype="<u4")
+                cuts = (np.flatnonzero(ids[1:] == self.line_break) * 4 + 4).tolist()
+                coded = ids.tobytes()
+                for word, a, b in zip(group, [0, *(c + skip for c in cuts)], [*cuts, len(coded)], strict=True):
+                    self.ids[word] = coded[a:b]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null reads as empty."""
-        parts = [_BETWEEN_WORDS.split(t) if _ODD_SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        parts = [_WORD_STARTS.split(t) if _ODD_SPACES.search(t) else t.replace("\n", " \n").split(" ")
+                 for t in (t or "" for t in texts)]
         # The first word of a text has no space before it, so it is not one of the known words.
         firsts = [np.array(ids, dtype="<u4").tobytes() for ids in self._plain([p[0] for p in parts])]
         for p in parts:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import (components, decontaminate, id_coder, jaccard, knn, packing, pseudonyms, quality, sharding,
                           token_files, toxicity, warc)
+from gridcast.llm.text import TokenEncoder
 
 WORDS = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("a", "el", "in", "or", "um")]
 
@@ -40,6 +41,14 @@ ODD_TEXTS = [None, "", " ", "a", "Two  spaces\n\n and\ttabs ", "<|endoftext|> it
              prose(2, 40), "\x00\x1c z"]
 
 
+def test_encoder_gives_the_ids_of_the_tokenizers_library(encode):
+    pieces = [" ", " ", "\n", "\t", "\r", "a", "the", "'s", "12", ".", "é", "\xa0", "\u3000", "\x1c", "\x85", "<|endoftext|>"]
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(pieces, rng.integers(0, 15))) for _ in range(5000)]
+    for text, ids in zip(texts, TokenEncoder(token_files.vocabulary_path()).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encode(text), repr(text)
+
+
 # --- near duplicates ------------------------------------------------------------------------------
 
 def groups_by_hand(rows):
