@@ -128,7 +128,7 @@ class TokenEncoder:
     Byte-level BPE never merges across the start of a word, so each distinct word is encoded once,
     together with the white space before it, and its ids are looked up afterwards. A word that follows
     a single space is known by its letters alone. The memory of known words is bounded: a full one
-    starts anew. Strings that look like special tokens count as plain text.
+    keeps the words of the texts at hand. Strings that look like special tokens count as plain text.
     """
 
     def __init__(self, path: str, known_words: int = 500_000) -> None:
@@ -175,8 +175,7 @@ class TokenEncoder:
         words = set().union(*parts)
         new = words.difference(self.ids)
         if len(self.ids) + len(new) > self.known_words:
-            self.ids.clear()
-            new = words
+            self.ids = {w: self.ids[w] for w in words - new}
         self._learn(list(new))
         known = self.ids.__getitem__
         return [first + b"".join(map(known, p)) for first, p in zip(firsts, parts, strict=True)]
