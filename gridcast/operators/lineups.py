@@ -4,8 +4,8 @@ The lineup search is exact within the pools. Only the salary cap links the quart
 defense to the other five players, so the search runs in stages: the best five-player set
 (RB, two WRs, two FLEX) for every sheet and total salary, then every valid quarterback and
 defense pair against those sets under the cap. The five-player product (at most
-10 x 276 x 435 rows per sheet) folds into one row per sheet and salary before any shuffle,
-through a partial hash aggregate.
+10 x 276 x 435 rows per sheet) folds into one row per sheet and salary in each task, before
+any shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.rules import LINEUP_SLOTS, POOLS, SALARY_CAP
 
 POINTS = "decimal(18,6)"
+SEARCH_SLICES = 16
 
 
 def _band_of(salary: F.Column, pool) -> F.Column:
@@ -120,9 +121,18 @@ def best_lineups(pools: DataFrame, players: DataFrame, upcoming_team_games: Data
 
 
 def _search(trio: DataFrame, flex: DataFrame, qd: DataFrame, cap: int) -> DataFrame:
-    """The best lineup per sheet over the given trios, FLEX pairs and QB/DST pairs."""
+    """The best lineup per sheet over the given trios, FLEX pairs and QB/DST pairs.
+
+    The pools are small but their product is not, so each sheet's trios are dealt over `SEARCH_SLICES`
+    slices. The number of partitions is stated, as Spark would else join such small inputs in one task.
+    """
     used = F.array("rb", "wr1", "wr2")
-    five = (trio.join(flex, "sheet_id")
+    tasks = int(trio.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trio = (trio.withColumn("_slice", F.pmod(F.xxhash64("rb", "wr1", "wr2"), F.lit(SEARCH_SLICES)).cast("int"))
+            .repartition(tasks, "sheet_id", "_slice"))
+    flex = (flex.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SEARCH_SLICES - 1))))
+            .repartition(tasks, "sheet_id", "_slice"))
+    five = (trio.join(flex, ["sheet_id", "_slice"])
             .filter(~F.array_contains(used, F.col("flex1")) & ~F.array_contains(used, F.col("flex2")))
             .select("sheet_id", "rb", "wr1", "wr2", "flex1", "flex2", "_budget",
                     (F.col("_s3") + F.col("flex1_flex2_salary")).alias("five_salary"),

@@ -57,20 +57,23 @@ def naive_defense_projections(team_games: DataFrame, upcoming_team_games: DataFr
 
 
 def score_player_projections(projections: DataFrame, games: DataFrame) -> DataFrame:
-    """Projected fantasy points; yardage bonuses only for games not yet Final."""
+    """Projections with their fantasy points; yardage bonuses only for games not yet Final.
+
+    A target with no value counts as 0.
+    """
     finals = games.filter(F.col("event_status") == FINAL).select("game_id", F.lit(True).alias("_final"))
     rows = projections.join(finals, "game_id", "left")
     open_game = F.col("_final").isNull()
-    return rows.select("game_id", "team_id", "player_id",
-                       projected_points(with_bonus=open_game).alias("proj_points"))
+    return rows.select(*projections.columns,
+                       projected_points(with_bonus=open_game, null_as_zero=True).alias("proj_points"))
 
 
 def score_defense_projections(projections: DataFrame) -> DataFrame:
-    """Projected defense points: sacks + 2 x interceptions + the points-allowed tier."""
+    """Projections with their points: sacks + 2 x interceptions + the points-allowed tier."""
     values = {t: rounded_target(t) for t in DEFENSE_TARGETS}
     base = values["sacks"] + 2 * values["pass_interceptions"]
     tier = allowed_tier(points_allowed({t: values[t] for t in POINTS_ALLOWED_TOUCHDOWNS}))
-    return projections.select("game_id", "team_id", (base + tier).cast("decimal(18,6)").alias("proj_points"))
+    return projections.select("*", (base + tier).cast("decimal(18,6)").alias("proj_points"))
 
 
 def backtest_lookback_means(team_games: DataFrame, offense: DataFrame, games: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from gridcast.functions.scoring import projected_points
 from gridcast.operators import lineups, projections, quality
 from gridcast.operators.ingest import FINAL
 from gridcast.operators.stats import KEY
-from gridcast.plans import modeling
+from gridcast.plans import modeling, upkeep
 from gridcast.plans.league import League
 from gridcast.rules import DEFENSE_TARGETS, DST_POSITION, PLAYER_TARGETS, STAT_CATEGORIES
+from gridcast.sources.store import TableStore
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -47,7 +48,8 @@ def weekly_refresh(lg: League) -> DataFrame:
     f = lg.feeds
     for name, rows in quality.rejected_rows(f.player_feed, f.game_feed, f.salary_sheet, f.boxscore_feed).items():
         tables[f"rejected_{name}"] = lg._stored(f"rejected_{name}", rows)
-    tables["loaded_responses"] = lg.loaded_boxscores
+    # Written last: only now do the games count as loaded for a run that starts from these tables.
+    tables["loaded_responses"] = lg._stored("loaded_responses", lg.loaded_boxscores)
     return _row_counts(tables)
 
 
@@ -58,12 +60,14 @@ def use_model_projections(lg: League) -> League:
     return lg
 
 
-def daily_update(lg: League) -> DataFrame:
+def daily_update(lg: League, store: TableStore) -> DataFrame:
     """Projects players and defenses with the models, scores them, dates salaries and stores
-    the best lineup of every open sheet. Returns the stored lineups slot by slot."""
+    the best lineup of every open sheet. Returns the lineups slot by slot."""
     use_model_projections(lg)
-    lg.dated_salaries
-    lg.best_lineups
+    upkeep.save_player_projections(lg, store, lg.player_projections, "player_projections")
+    upkeep.save_defense_projections(store, lg.defense_projections, "defense_projections")
+    upkeep.save_salary_dates(lg, store)
+    upkeep.save_lineups(lg, store)
     return lg.lineup_report
 
 

@@ -89,8 +89,8 @@ class League:
     def loaded_boxscores(self) -> DataFrame:
         """(game_id, fetched_at) of the response loaded for each Final game."""
         if self.previous is None:
-            return self._stored("loaded_responses", self.new_responses)
-        return self._stored("loaded_responses", self._previous("loaded_responses").unionByName(self.new_responses))
+            return self._stored("chosen_responses", self.new_responses)
+        return self._stored("chosen_responses", self._previous("loaded_responses").unionByName(self.new_responses))
 
     @cached_property
     def new_responses(self) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from gridcast.operators import features, ingest, projections, quality, reports
 from gridcast.operators import salaries as salaries_ops
 from gridcast.operators.stats import KEY
-from gridcast.plans import jobs, modeling
+from gridcast.plans import jobs, modeling, upkeep
 from gridcast.plans.league import League
 from gridcast.sources.feeds import feed_path
+from gridcast.sources.store import TableStore
 from gridcast.streaming import jobs as stream_jobs
 from gridcast.rules import OFFENSIVE_MEASURES, STAT_CATEGORIES
 
@@ -26,25 +27,29 @@ def _league(spark: SparkSession, folder: str) -> League:
     return League.open(spark, folder)
 
 
+def _with_store(spark: SparkSession, folder: str) -> tuple[League, TableStore]:
+    return League.open(spark, folder), TableStore(spark, folder)
+
+
 # ---- loading
 def load_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Teams table: the first fetch of every team."""
-    return _league(spark, folder).teams
+    return upkeep.load_teams(*_with_store(spark, folder))
 
 
 def load_players(spark: SparkSession, folder: str) -> DataFrame:
     """Players table: offensive players as first fetched, with default birth date and team."""
-    return _league(spark, folder).players
+    return upkeep.load_players(*_with_store(spark, folder))
 
 
 def load_games(spark: SparkSession, folder: str) -> DataFrame:
     """Games table as first fetched, preseason dropped, home and away resolved."""
-    return _league(spark, folder).games_as_loaded
+    return upkeep.load_games(*_with_store(spark, folder))
 
 
 def finalize_games(spark: SparkSession, folder: str) -> DataFrame:
     """Stored games after applying finished results."""
-    return _league(spark, folder).games
+    return upkeep.finalize_games(*_with_store(spark, folder))
 
 
 def pending_boxscores(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +59,7 @@ def pending_boxscores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stat_table(table: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return _league(spark, folder).stat_table(table)
+        return upkeep.load_stat_table(*_with_store(spark, folder), table)
     query.__name__ = f"load_{table}"
     query.__doc__ = f"The {table} table flattened from loaded box scores."
     return query
@@ -70,7 +75,7 @@ load_defensive_player_stats = _stat_table("defensive_player_stats")
 
 def load_game_player_status(spark: SparkSession, folder: str) -> DataFrame:
     """Observed statuses of loaded games, with departed recent players as inactive."""
-    return _league(spark, folder).game_player_status
+    return upkeep.load_statuses(*_with_store(spark, folder))
 
 
 # ---- wide statistics
@@ -96,7 +101,8 @@ def defense_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def defensive_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per game and defending team, the 28 measures its opponent's offense produced."""
-    return _league(spark, folder).defensive_team_stats
+    lg, store = _with_store(spark, folder)
+    return store.replace("defensive_team_stats", lg.defensive_team_stats)
 
 
 def actual_defense_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,8 +139,7 @@ def project_player_statuses(spark: SparkSession, folder: str) -> DataFrame:
 # ---- feed quality
 def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows and nested entries per feed and reason."""
-    f = _league(spark, folder).feeds
-    return quality.quarantine_counts(f.boxscore_feed, f.player_feed, f.game_feed, f.salary_sheet)
+    return upkeep.save_quarantine(*_with_store(spark, folder))
 
 
 def feed_repeat_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,9 +168,8 @@ def player_team_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_games_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Games where the latest fetch of each game wins, merged in one batch."""
-    rows = ingest.upsert_games_latest(None, _league(spark, folder).feeds.game_feed)
-    return ingest.game_columns(rows)
+    """Games where the latest fetch of each game wins, merged into those stored before."""
+    return upkeep.merge_latest_games(*_with_store(spark, folder))
 
 
 def unloaded_final_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,12 +272,16 @@ def naive_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_player_projections(spark: SparkSession, folder: str) -> DataFrame:
     """Projected fantasy points of player projections (bonuses for open games)."""
-    return _league(spark, folder).scored_player_projections
+    lg, store = _with_store(spark, folder)
+    store.upsert("lookback_player_projections", lg.scored_player_projections, KEY)
+    return lg.scored_player_projections.select(*KEY, "proj_points")
 
 
 def score_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
     """Projected defense points of defense projections."""
-    return _league(spark, folder).scored_defense_projections
+    lg, store = _with_store(spark, folder)
+    store.upsert("lookback_defense_projections", lg.scored_defense_projections, ["game_id", "team_id"])
+    return lg.scored_defense_projections.select("game_id", "team_id", "proj_points")
 
 
 def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +293,8 @@ def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # ---- salaries and lineups
 def read_salary_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Usable salary rows with re-sent copies collapsed."""
-    return _league(spark, folder).salaries.select(
+    lg, store = _with_store(spark, folder)
+    return store.replace("salaries", lg.salaries).select(
         "sheet_id", "league_code", "name", "team", "position", "salary", "game_date", "uploaded_at")
 
 
@@ -306,7 +315,7 @@ def match_defense_salaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Salary rows with dates filled from matched upcoming games, and a rejected flag."""
-    return _league(spark, folder).dated_salaries.select(
+    return upkeep.save_salary_dates(*_with_store(spark, folder)).select(
         "sheet_id", "name", "team", "position", "salary", "game_date", "rejected")
 
 
@@ -317,7 +326,7 @@ def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_lineups(spark: SparkSession, folder: str) -> DataFrame:
     """The highest-projected lineup under the cap for every sheet with a feasible one."""
-    return _league(spark, folder).best_lineups
+    return upkeep.save_lineups(*_with_store(spark, folder))
 
 
 def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,12 +364,16 @@ def prepare_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_players(spark: SparkSession, folder: str) -> DataFrame:
     """Model projections of the 12 targets for active players of upcoming games."""
-    return modeling.project_players(_league(spark, folder))
+    lg, store = _with_store(spark, folder)
+    rows = lg._stored("player_projections", modeling.project_players(lg))
+    return upkeep.save_player_projections(lg, store, rows, "player_projections")
 
 
 def project_defenses(spark: SparkSession, folder: str) -> DataFrame:
     """Model projections of the seven defense targets for upcoming team games."""
-    return modeling.project_defenses(_league(spark, folder))
+    lg, store = _with_store(spark, folder)
+    rows = lg._stored("defense_projections", modeling.project_defenses(lg))
+    return upkeep.save_defense_projections(store, rows, "defense_projections")
 
 
 def tune_projection_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,15 +394,17 @@ def stream_game_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_salary_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The salaries table after streaming every upload, each sheet once."""
-    return stream_jobs.stream_salary_uploads(spark, feed_path(folder, "salary_sheet"))
+    rows = stream_jobs.stream_salary_uploads(spark, feed_path(folder, "salary_sheet"))
+    return TableStore(spark, folder).replace("salaries", rows)
 
 
 def stream_boxscore_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Streams games and box scores, stores the six stat tables and statuses, returns the wide table."""
     lg = stream_jobs.stream_boxscore_ingest(spark, feed_path(folder, "game_feed"), feed_path(folder, "boxscore_feed"))
+    store = TableStore(spark, folder)
     for _, table, _ in STAT_CATEGORIES:
-        lg.stat_table(table)
-    lg.game_player_status
+        upkeep.load_stat_table(lg, store, table)
+    upkeep.load_statuses(lg, store)
     return lg.offensive_player_stats.select(*KEY, *OFFENSIVE_MEASURES)
 
 
@@ -411,7 +426,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the daily model projections and lineup search; returns the stored lineups by slot."""
-    return jobs.daily_update(_league(spark, folder))
+    return jobs.daily_update(*_with_store(spark, folder))
 
 
 def historical_lineup_backtest(spark: SparkSession, folder: str) -> DataFrame:

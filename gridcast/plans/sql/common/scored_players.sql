@@ -4,11 +4,11 @@ SELECT game_id, team_id, player_id,
             + CASE WHEN open THEN (CASE WHEN p >= 300 THEN 3 ELSE 0 END) + (CASE WHEN r >= 100 THEN 3 ELSE 0 END)
                                   + (CASE WHEN y >= 100 THEN 3 ELSE 0 END) ELSE 0 END AS DECIMAL(18, 6)) AS proj_points
 FROM (SELECT game_id, team_id, player_id,
-             CAST(pass_net_yards AS DECIMAL(24, 6)) AS p, CAST(pass_touchdowns AS DECIMAL(24, 6)) AS td,
-             CAST(pass_interceptions AS DECIMAL(24, 6)) AS i, CAST(rush_net_yards AS DECIMAL(24, 6)) AS r,
-             CAST(rush_touchdowns AS DECIMAL(24, 6)) AS rtd, CAST(receive_caught AS DECIMAL(24, 6)) AS c,
-             CAST(receive_yards AS DECIMAL(24, 6)) AS y, CAST(receive_touchdowns AS DECIMAL(24, 6)) AS ytd,
-             CAST(punt_returns_yards AS DECIMAL(24, 6)) AS pr, CAST(punt_returns_touchdowns AS DECIMAL(24, 6)) AS prtd,
-             CAST(kick_returns_yards AS DECIMAL(24, 6)) AS kr, CAST(kick_returns_touchdowns AS DECIMAL(24, 6)) AS krtd,
+             CAST(coalesce(pass_net_yards, 0) AS DECIMAL(24, 6)) AS p, CAST(coalesce(pass_touchdowns, 0) AS DECIMAL(24, 6)) AS td,
+             CAST(coalesce(pass_interceptions, 0) AS DECIMAL(24, 6)) AS i, CAST(coalesce(rush_net_yards, 0) AS DECIMAL(24, 6)) AS r,
+             CAST(coalesce(rush_touchdowns, 0) AS DECIMAL(24, 6)) AS rtd, CAST(coalesce(receive_caught, 0) AS DECIMAL(24, 6)) AS c,
+             CAST(coalesce(receive_yards, 0) AS DECIMAL(24, 6)) AS y, CAST(coalesce(receive_touchdowns, 0) AS DECIMAL(24, 6)) AS ytd,
+             CAST(coalesce(punt_returns_yards, 0) AS DECIMAL(24, 6)) AS pr, CAST(coalesce(punt_returns_touchdowns, 0) AS DECIMAL(24, 6)) AS prtd,
+             CAST(coalesce(kick_returns_yards, 0) AS DECIMAL(24, 6)) AS kr, CAST(coalesce(kick_returns_touchdowns, 0) AS DECIMAL(24, 6)) AS krtd,
              game_id NOT IN (SELECT game_id FROM stored_games WHERE event_status = 'Final') AS open
       FROM naive_players)

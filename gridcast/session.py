@@ -43,6 +43,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder of what must outlive a session: stored tables, stream progress and fitted models.
+
+    Set `spark.gridcast.tables.dir` to name it. Otherwise it is `spark.checkpoint.dir` as configured. A folder
+    set in code serves one session only, as Spark puts a new random folder below it each time.
+    """
+    named = spark.conf.get("spark.gridcast.tables.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else checkpoint_root(spark)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -16,13 +16,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridcast.session import checkpoint_root, path_exists
+from gridcast.session import lasting_root, path_exists
 
 
 def stream_folder(spark: SparkSession, name: str, *inputs: str) -> str:
     """The stream's folder for these inputs: the same inputs resume the same checkpoint."""
     key = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{name}/{key}"
+    return f"{lasting_root(spark)}/streams/{name}/{key}"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from gridcast.operators.stats import KEY
 from gridcast.plans import modeling
 from gridcast.plans import queries as Q
 from gridcast.plans.league import League
+from gridcast.rules import DEFENSE_TARGETS
 from tests.conftest import data_root
 
 
@@ -43,3 +44,27 @@ def test_player_models_beat_each_players_mean_on_latest_games(spark):
     m = scored.agg(F.avg(F.abs(F.col("actual") - F.col("pred"))).alias("model"),
                    F.avg(F.abs(F.col("actual") - F.col("mean"))).alias("baseline")).first()
     assert m.model < m.baseline, (m.model, m.baseline)
+
+
+def test_defense_models_are_no_worse_than_each_teams_mean_on_latest_games(spark):
+    lg = League.open(spark, f"{data_root()}/sf0.01")
+    rows = modeling.defense_features(lg).filter(F.col("is_train"))
+    cut = rows.agg(F.percentile_approx("game_id", 0.9, 10000)).first()[0]
+    spec = modeling.defense_spec(rows)
+    cleaned = models.clean_rows(rows, spec)
+    train, held = cleaned.filter(F.col("game_id") < cut), cleaned.filter(F.col("game_id") >= cut)
+    predicted = models.blend(models.fit_models(train, spec).transform(held), spec)
+    means = train.groupBy("team_id").agg(*[F.avg(t).alias(f"mean_{t}") for t in spec.targets])
+    joined = (held.select(*spec.keys, *[F.col(t).alias(f"actual_{t}") for t in spec.targets])
+              .join(predicted, list(spec.keys)).join(means, "team_id"))
+    errors = joined.agg(*[F.avg(F.abs(F.col(f"actual_{t}") - F.col(t))).alias(t) for t in spec.targets],
+                        *[F.avg(F.abs(F.col(f"actual_{t}") - F.col(f"mean_{t}"))).alias(f"mean_{t}")
+                          for t in spec.targets]).first().asDict()
+    assert all(errors[t] <= errors[f"mean_{t}"] for t in spec.targets), errors
+
+
+def test_a_games_own_numbers_never_reach_its_defense_features(spark):
+    values = spark.createDataFrame([(g, 1, *[float(g + extra)] * 7) for g, extra in [(1, 0), (2, 0), (3, 90)]],
+                                   ["game_id", "team_id", *DEFENSE_TARGETS])
+    means = {r.game_id: r.career_sacks for r in features.earlier_means(values, values).collect()}
+    assert means == {1: None, 2: 1.0, 3: 1.5}

@@ -39,6 +39,8 @@ def test_projected_points_bonus_rules(spark):
     inclusive = [r[0] for r in df.select(projected_points(True, inclusive=True)).collect()]
     exclusive = [r[0] for r in df.select(projected_points(True, inclusive=False)).collect()]
     none = [r[0] for r in df.select(projected_points(False)).collect()]
+    filled = [r[0] for r in df.select(projected_points(True, null_as_zero=True)).collect()]
+    assert filled == [Decimal("43.1"), Decimal("0")]
     assert inclusive == [Decimal("43.1"), None]
     assert exclusive == [Decimal("40.1"), None]
     assert none == [Decimal("37.1"), None]
