@@ -53,9 +53,9 @@ def weekly_refresh(lg: League) -> DataFrame:
     return _row_counts(tables)
 
 
-def use_model_projections(lg: League) -> League:
+def use_model_projections(lg: League, store: TableStore) -> League:
     """Switches the league's player and defense projections to the fitted models."""
-    lg.__dict__["player_projections"] = lg._stored("player_projections", modeling.project_players(lg))
+    lg.__dict__["player_projections"] = lg._stored("player_projections", upkeep.model_player_projections(lg, store))
     lg.__dict__["defense_projections"] = lg._stored("defense_projections", modeling.project_defenses(lg))
     return lg
 
@@ -63,7 +63,7 @@ def use_model_projections(lg: League) -> League:
 def daily_update(lg: League, store: TableStore) -> DataFrame:
     """Projects players and defenses with the models, scores them, dates salaries and stores
     the best lineup of every open sheet. Returns the lineups slot by slot."""
-    use_model_projections(lg)
+    use_model_projections(lg, store)
     upkeep.save_player_projections(lg, store, lg.player_projections, "player_projections")
     upkeep.save_defense_projections(store, lg.defense_projections, "defense_projections")
     upkeep.save_salary_dates(lg, store)

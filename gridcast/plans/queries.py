@@ -18,7 +18,7 @@ from gridcast.plans.league import League
 from gridcast.sources.feeds import feed_path
 from gridcast.sources.store import TableStore
 from gridcast.streaming import jobs as stream_jobs
-from gridcast.rules import OFFENSIVE_MEASURES, STAT_CATEGORIES
+from gridcast.rules import FULL_GRID, OFFENSIVE_MEASURES, STAT_CATEGORIES, ModelGrid
 
 GAME_COLUMNS = list(ingest.GAME_COLUMNS)
 
@@ -365,7 +365,7 @@ def prepare_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def project_players(spark: SparkSession, folder: str) -> DataFrame:
     """Model projections of the 12 targets for active players of upcoming games."""
     lg, store = _with_store(spark, folder)
-    rows = lg._stored("player_projections", modeling.project_players(lg))
+    rows = lg._stored("player_projections", upkeep.model_player_projections(lg, store))
     return upkeep.save_player_projections(lg, store, rows, "player_projections")
 
 
@@ -376,9 +376,10 @@ def project_defenses(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.save_defense_projections(store, rows, "defense_projections")
 
 
-def tune_projection_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validated tree settings and Lasso penalties per target."""
-    return modeling.tune_projection_models(_league(spark, folder))
+def tune_projection_models(spark: SparkSession, folder: str, grid: ModelGrid = FULL_GRID) -> DataFrame:
+    """Cross-validated tree settings and Lasso penalties per target, which later player models use."""
+    lg, store = _with_store(spark, folder)
+    return store.replace("player_model_settings", modeling.tune_projection_models(lg, grid))
 
 
 def backtest_projections(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridcast.operators import boxscores, ingest, projections, quality
+from gridcast.operators import boxscores, ingest, models, projections, quality
 from gridcast.operators.stats import KEY
+from gridcast.plans import modeling
 from gridcast.plans.league import League
 from gridcast.sources.store import TableStore
 
@@ -70,6 +71,12 @@ def save_salary_dates(lg: League, store: TableStore) -> DataFrame:
     return dated
 
 
+def model_player_projections(lg: League, store: TableStore) -> DataFrame:
+    """Player projections of models fitted with the settings of the last search, if there was one."""
+    settings = models.chosen_settings(store.read("player_model_settings"))
+    return modeling.project_players(lg, tuned=settings)
+
+
 def save_player_projections(lg: League, store: TableStore, rows: DataFrame, table: str) -> DataFrame:
     """Upserts player projections together with their points."""
     store.upsert(table, projections.score_player_projections(rows, lg.games), KEY)

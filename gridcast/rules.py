@@ -138,6 +138,3 @@ class ModelGrid:
 
 
 FULL_GRID = ModelGrid()
-# A small grid for interactive runs: one setting per parameter, two folds.
-QUICK_GRID = ModelGrid(max_iter=(20,), max_depth=(4,), step_size=(0.1,), lasso_alphas=(0.1, 0.001),
-                       folds=2)

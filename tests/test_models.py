@@ -1,5 +1,7 @@
 """Model projections: the holdout split is repeatable, and the models beat a per-player mean."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from gridcast.functions.scoring import projected_points
@@ -8,7 +10,7 @@ from gridcast.operators.stats import KEY
 from gridcast.plans import modeling
 from gridcast.plans import queries as Q
 from gridcast.plans.league import League
-from gridcast.rules import DEFENSE_TARGETS
+from gridcast.rules import DEFENSE_TARGETS, ModelGrid
 from tests.conftest import data_root
 
 
@@ -68,3 +70,16 @@ def test_a_games_own_numbers_never_reach_its_defense_features(spark):
                                    ["game_id", "team_id", *DEFENSE_TARGETS])
     means = {r.game_id: r.career_sacks for r in features.earlier_means(values, values).collect()}
     assert means == {1: None, 2: 1.0, 3: 1.5}
+
+
+def test_searched_settings_reach_the_models(spark):
+    rows = spark.createDataFrame([(i, "a" if i % 2 else "b", float(i % 7), float(i % 7 * 2)) for i in range(80)],
+                                 "id long, kind string, x double, y double")
+    spec = models.ModelSpec(("id",), ("kind",), ("x",), ("y",))
+    grid = ModelGrid(max_iter=(1, 3), max_depth=(2,), step_size=(0.1,), lasso_alphas=(5.0, 0.001), folds=2)
+    found = models.tuning_frame(spark, models.tune(rows, spec, grid))
+    assert found.count() == 4 and found.where("chosen").count() == 2
+    settings = models.chosen_settings(found)
+    assert settings == (("y", 3, 2, 0.1, 0.001),)
+    trees, lasso = models.target_models(replace(spec, tuned=settings))
+    assert (trees.getMaxIter(), trees.getMaxDepth(), lasso.getRegParam()) == (3, 2, 0.001)
