@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.tables import stored
 
-PIVOTS = 64
+QUERIES_PER_PIVOT = 1024
+PIVOTS = (4, 4096)
 BLOCK_ROWS = 4096
 
 
@@ -27,7 +28,15 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
-def top_matches(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS) -> DataFrame:
+def _packed(matrix: np.ndarray) -> list[bytes]:
+    return [row.tobytes() for row in matrix.astype(np.int64)]
+
+
+def _unpacked(vectors: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), np.int64).reshape(len(vectors), -1).astype(np.float64)
+
+
+def top_matches(queries: DataFrame, data: DataFrame, k: int, pivots: int | None = None) -> DataFrame:
     """For each query the k data vectors of the highest inner product, exactly; ties go to the smaller id.
 
     Queries and data are (vec_id long, v array<long>) of one dimension. A vector is no match of itself
@@ -37,9 +46,12 @@ def top_matches(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOT
     group if c.x + r|x| >= s, as no query of the group scores higher with x; only then is it copied
     there. Groups are cut into blocks of bounded size, so a hot group spreads over many tasks.
 
-    Pivots are a fixed number of data vectors with the smallest id hashes: they steer cost, never results.
+    Pivots are the data vectors with the smallest id hashes. They steer cost, never results. Where the bound
+    rules nothing out, as for random vectors of many dimensions, every group gets a copy of all data, so
+    there is one pivot for `QUERIES_PER_PIVOT` queries, within the limits `PIVOTS`.
     Scores are sums of exact integers in float64 (below 2**53). An empty side gives an empty result.
     """
+    pivots = pivots or min(max(queries.count() // QUERIES_PER_PIVOT, PIVOTS[0]), PIVOTS[1])
     chosen = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").toPandas()
     schema = "query_id long, vec_id long, score long"
     if chosen.empty:
@@ -51,9 +63,9 @@ def top_matches(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOT
             if len(b):
                 x = _matrix(b["v"])
                 cell = ((centres ** 2).sum(1) - 2 * (x @ centres.T)).argmin(1)
-                yield b.assign(cell=cell, gap=np.sqrt(((x - centres[cell]) ** 2).sum(1)))
+                yield b.assign(v=_packed(x), cell=cell, gap=np.sqrt(((x - centres[cell]) ** 2).sum(1)))
 
-    asked, known = (stored(side.mapInPandas(assign, "vec_id long, v array<long>, cell long, gap double"), name)
+    asked, known = (stored(side.mapInPandas(assign, "vec_id long, v binary, cell long, gap double"), name)
                     for side, name in ((queries, "knn-queries"), (data, "knn-data")))
 
     def best(scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
@@ -71,10 +83,10 @@ def top_matches(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOT
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         right = right.sort_values("vec_id", ignore_index=True)
-        ids, vectors, out = right["vec_id"].to_numpy(), _matrix(right["v"]), []
+        ids, vectors, out = right["vec_id"].to_numpy(), _unpacked(right["v"]), []
         for i in range(0, len(left), 1024):
             part = left.iloc[i:i + 1024]
-            out.append(best(_matrix(part["v"]) @ vectors.T, part["vec_id"].to_numpy(), ids))
+            out.append(best(_unpacked(part["v"]) @ vectors.T, part["vec_id"].to_numpy(), ids))
         return pd.concat(out)
 
     def joined(wanted: DataFrame, offered: DataFrame) -> DataFrame:
@@ -107,13 +119,14 @@ def top_matches(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOT
         for b in batches:
             if not len(b) or not len(cells):
                 continue
-            x = _matrix(b["v"])
+            x = _unpacked(b["v"])
             bound = x @ centres[cells].T + np.sqrt((x ** 2).sum(1))[:, None] * radius
             # A little slack covers the rounding of the square roots.
-            rows, to = np.nonzero(bound * (1 + 1e-12 * np.sign(bound)) + 1e-6 >= least)
-            yield b.iloc[rows][["vec_id", "v"]].assign(cell=cells[to])
+            needed = bound * (1 + 1e-12 * np.sign(bound)) + 1e-6 >= least
+            yield b[["vec_id", "v"]].assign(cells=[cells[row] for row in needed])
 
-    copies = stored(known.mapInPandas(replicate, "vec_id long, v array<long>, cell long"), "knn-copies")
+    copies = stored(known.mapInPandas(replicate, "vec_id long, v binary, cells array<long>"), "knn-copies") \
+        .select("vec_id", "v", F.explode("cells").alias("cell"))
     return joined(asked, copies).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
