@@ -181,3 +181,42 @@ def receiver_depth_chart(team_games: DataFrame, upcoming_team_games: DataFrame,
              .agg(F.sum(F.coalesce(F.col("receive_yards"), F.lit(0))).cast("bigint").alias("yards")))
     order = Window.partitionBy("game_id", "team_id").orderBy(F.desc("yards"), "player_id")
     return yards.withColumn("depth", F.row_number().over(order))
+
+
+def stat_corrections(loaded: DataFrame, corrected: DataFrame, latest: DataFrame) -> DataFrame:
+    """Fantasy points that a later box score changed, added or took away.
+
+    `loaded` and `corrected` are points per game, team and player. `latest` (game_id, fetched_at) names
+    the games that have a later box score, and when it came.
+    """
+    keys = ["game_id", "team_id", "player_id"]
+    before = loaded.join(latest, "game_id", "left_semi").select(*keys, F.col("fantasy_points").alias("loaded_points"))
+    after = corrected.select(*keys, F.col("fantasy_points").alias("corrected_points"))
+    change = F.coalesce("corrected_points", F.lit(0)) - F.coalesce("loaded_points", F.lit(0))
+    return (before.join(after, keys, "full")
+            .filter(~F.col("loaded_points").eqNullSafe(F.col("corrected_points")))
+            .join(latest, "game_id")
+            .select(*keys, "loaded_points", "corrected_points", change.cast(POINTS).alias("change"),
+                    F.col("fetched_at").alias("corrected_at")))
+
+
+def opponent_adjusted_stats(offense: DataFrame, games: DataFrame, defenses: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Each player's game statistics divided by how generous the defense faced is within its league and season.
+
+    `defenses` and `leagues` hold the season averages allowed. A measure stays as it is when either
+    average is missing or not above 0.
+    """
+    averages = [f"avg_{m}" for m in ALLOWED_AVERAGED]
+    faced = defenses.select(F.col("team_id").alias("opp_team_id"), "season", *averages)
+    usual = leagues.select("league_id", "season", *[F.col(a).alias(f"league_{a}") for a in averages])
+    rows = (offense.join(_opponent(games).drop("season"), ["game_id", "team_id"])
+            .join(_seasons(games), "game_id")
+            .join(faced, ["opp_team_id", "season"], "left")
+            .join(usual, ["league_id", "season"], "left"))
+
+    def adjusted(m: str) -> F.Column:
+        own, league = F.col(f"avg_{m}"), F.col(f"league_avg_{m}")
+        return (F.when((own > 0) & (league > 0), F.col(m) / (own / league))
+                .otherwise(F.col(m).cast("double")).alias(f"adj_{m}"))
+
+    return rows.select("game_id", "team_id", "player_id", "season", "opp_team_id", *[adjusted(m) for m in ALLOWED_AVERAGED])

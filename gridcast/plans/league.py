@@ -141,6 +141,20 @@ class League:
         """The wide offensive table with actual fantasy points."""
         return self._stored("offensive_player_stats", stats.with_actual_points(stats.offensive_player_stats(self.offensive_tables)))
 
+    @cached_property
+    def later_responses(self) -> DataFrame:
+        """(game_id, fetched_at) of each loaded game's latest box score, where one came after the loaded one."""
+        loaded = self.loaded_boxscores.select("game_id", F.col("fetched_at").alias("_loaded_at"))
+        return self._stored("later_responses", self.feeds.boxscore_feed.filter(F.col("boxscore").isNotNull())
+                            .groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"))
+                            .join(loaded, "game_id").filter(F.col("fetched_at") > F.col("_loaded_at")).drop("_loaded_at"))
+
+    @cached_property
+    def corrected_points(self) -> DataFrame:
+        """Actual fantasy points by the latest box score of the games that have a later one."""
+        tables = {t: boxscores.stat_lines(self.feeds.boxscore_feed, self.later_responses, t) for t in OFFENSIVE_TABLES}
+        return stats.with_actual_points(stats.offensive_player_stats(tables))
+
     @cached_property
     def defense_keys(self) -> DataFrame:
         return stats.defense_keys(self.games)

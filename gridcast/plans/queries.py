@@ -203,6 +203,21 @@ def league_allowed_averages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.league_allowed_averages(lg.defensive_team_stats, lg.games)
 
 
+def opponent_adjusted_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's game statistics, adjusted for the strength of the defense faced."""
+    lg = _league(spark, folder)
+    allowed = lg.defensive_team_stats
+    return reports.opponent_adjusted_stats(lg.offensive_player_stats, lg.games,
+                                           reports.defense_allowed_averages(allowed, lg.games),
+                                           reports.league_allowed_averages(allowed, lg.games))
+
+
+def stat_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Players whose fantasy points changed through a box score that came after the loaded one."""
+    lg = _league(spark, folder)
+    return reports.stat_corrections(lg.offensive_player_stats, lg.corrected_points, lg.later_responses)
+
+
 def defense_vs_position(spark: SparkSession, folder: str) -> DataFrame:
     """Fantasy points each defense allowed per game to each position and season."""
     lg = _league(spark, folder)
