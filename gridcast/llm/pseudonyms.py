@@ -86,6 +86,16 @@ def _iban_check(body: str, country: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in body + country + '00')) % 97:02d}"
 
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC"}.items() for country in countries.split()}
+# Country codes of phone numbers by the number of digits that follow.
+PHONE_CODES = {8: "45|47|65", 9: "27|31|33|34|41|48|61|351|420|421", 10: "1|7|20|30|44|52|90|91", 11: "86"}
+
+
 def _refill(shape: str, value: str) -> str:
     """`value` with the spaces and hyphens of `shape`."""
     it = iter(value)
@@ -109,6 +119,11 @@ def _iban(found: re.Match, p: Permutation) -> str:
     return _refill(found[0], country + _iban_check(body, country) + body)
 
 
+def _country_iban(found: re.Match, p: Permutation) -> str:
+    """Only values as long as their country's IBANs are."""
+    return _iban(found, p) if len(found[0].replace(" ", "")) == IBAN_LENGTHS.get(found[0][:2]) else found[0]
+
+
 def _email(found: re.Match, p: Permutation) -> str:
     return p.characters(found[1], "email") + found[2]
 
@@ -180,32 +195,68 @@ def _named_date(found: re.Match, p: Permutation) -> str:
 
 
 _MONTH = "(" + "|".join(MONTHS) + ")"
+_IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w)"
+_CARD_GROUPS = r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
+# Forms that tell where a value ends come before those that could run on into the next number.
 KINDS: tuple[tuple[str, str, Callable[[re.Match, Permutation], str]], ...] = (
     ("email", r"([\w.%+-]+)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _email),
-    ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w)", _iban),
+    ("iban", _IBAN, _country_iban),
+    ("iban", _IBAN, _iban),
     ("date", r"(?<![\w.-])(\d{4})([-/.])(\d\d)\2(\d\d)(?![\w-])", _iso_date),
     ("date", r"(?<![\w.-])(\d\d?)([-/.])(\d\d?)\2((?:19|20)\d\d)(?![\w-])", _short_date),
     ("date", rf"(?<!\w)(?:(\d\d?) {_MONTH} (\d{{4}})|{_MONTH} (\d\d?), (\d{{4}}))(?!\w)", _named_date),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
-    ("card", r"(?<![\w+])\d(?:[ -]?\d){12,18}(?![\w])", _card),
+    *(("phone", rf"(\+(?<![\w+]\+)(?:{codes}))(?:[ .-]?\(?\d\)?){{{n}}}(?!\w)", _phone) for n, codes in PHONE_CODES.items()),
+    ("phone", r"(?<![\w+])(?<!\d[.-])(?:(\+\d{1,3})[ .-]?\(\d{3}\) ?\d{3}[ .-]\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+              r"|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|[.-]\d)", _phone),
+    # Cards in one piece or in the usual groups: first those of the large issuers, then all that do not begin like a year.
+    ("card", rf"(?<![\w+])(?<!\d[.-])(?:(?=[3-6]|2[2-7]){_CARD_GROUPS}|\d{{13,19}})(?!\w)", _card),
+    ("card", rf"(?<![\w+])(?!19|20){_CARD_GROUPS}(?!\w)", _card),
+    # In other groups only when no further number follows or precedes: long rows of numbers always hold some valid digits.
+    ("card", r"(?<![\w+])(?<!\d[ -])\d(?:[ -]?\d){12,18}(?!\w|[ -]\d)", _card),
     ("phone", r"(?<![\w+])(?:(\+\d{1,3})[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
               r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", _phone),
 )
 _PATTERNS = tuple((name, re.compile(pattern), change) for name, pattern, change in KINDS)
+_OPEN_ENDED = {"iban", "phone"}
+
+
+def _readings(name: str, pattern: re.Pattern, text: str, found: re.Match) -> Iterator[re.Match]:
+    """The match and, for kinds of varying length, the shorter ones from its start that end with a group; longest first."""
+    yield found
+    if name in _OPEN_ENDED:
+        start = found.start()
+        for end in range(found.end() - 1, start, -1):
+            if text[end - 1].isalnum() and text[end] in " .-" and (shorter := pattern.fullmatch(text, start, end)):
+                yield shorter
 
 
 def pseudonymized(text: str, permutation: Permutation) -> tuple[str, int]:
-    """(the text with pseudonyms, number of values replaced). Values never overlap: earlier kinds win."""
+    """(the text with pseudonyms, number of values replaced). Values never overlap: earlier kinds win.
+
+    Replaced values are blanked out for the kinds that follow, so a value next to them is read on its own.
+    """
     taken: list[tuple[int, int, str]] = []
-    for _, pattern, change in _PATTERNS:
-        for found in pattern.finditer(text):
-            a, b = found.span()
-            if any(a < y and x < b for x, y, _ in taken):
-                continue
-            new = change(found, permutation)
-            if new != found[0]:
-                taken.append((a, b, new))
+    rest = text
+    for name, pattern, change in _PATTERNS:
+        if name == "email" and "@" not in text:
+            continue
+        at, known = 0, len(taken)
+        while found := pattern.search(rest, at):
+            at = found.start() + 1
+            for reading in _readings(name, pattern, rest, found):
+                new = change(reading, permutation)
+                if new != reading[0]:
+                    at = reading.end()
+                    taken.append((reading.start(), at, new))
+                    break
+        if len(taken) > known:
+            pieces, at = [], 0
+            for a, b, _ in taken[known:]:
+                pieces += (rest[at:a], "\0" * (b - a))
+                at = b
+            rest = "".join([*pieces, rest[at:]])
     out, at = [], 0
     for a, b, new in sorted(taken):
         out += (text[at:a], new)

@@ -145,6 +145,31 @@ def test_pseudonyms_keep_format_and_links(make_docs):
     assert pseudonyms.pseudonymize(make_docs([]), "k", count_name="hidden").count() == 0
 
 
+# Made up for this test, like the values above.
+NEIGHBOURS = ["jane.doe7@mail.example.com", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "1987-03-12", "12.03.1987",
+              "12 March 1987", "March 12, 1987", "10.1.2.3", "219-09-9999", "4111 1111 1111 1111", "5500-0000-0000-0004",
+              "4111111111111111", "3782 822463 10005", "+1 (826) 555-4081", "+44 20 7946 0958",
+              "+12125550123", "(212) 555-0123", "212-555-0123"]
+PLAIN = ["7", "42", "365", "2024", "90210", "1234567", "4111 1111 1111 1112"]
+
+
+def test_values_next_to_each_other_are_read_one_by_one():
+    key = pseudonyms.Permutation(b"test")
+    alone = {v: pseudonyms.pseudonymized(v, key) for v in NEIGHBOURS + PLAIN}
+    assert all(alone[v] == (v, 0) for v in PLAIN) and all(alone[v][1] == 1 for v in NEIGHBOURS)
+    for a, b in itertools.product(alone, repeat=2):
+        if a in PLAIN and b in PLAIN:
+            continue
+        for between in (" ", ", ", "\n"):
+            expected = alone[a][0] + between + alone[b][0], alone[a][1] + alone[b][1]
+            assert pseudonyms.pseudonymized(a + between + b, key) == expected, (a, b)
+
+
+def test_rows_of_numbers_stay():
+    for row in (" ".join(map(str, range(1900, 2100))), " ".join(map(str, range(10, 99))), "1 2 3 " * 40):
+        assert pseudonyms.pseudonymized(row, pseudonyms.Permutation(b"test")) == (row, 0)
+
+
 # --- token ids ------------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("ids", [[], [5], [0] * 3000, list(range(700)), [1, 2, 3] * 900])
