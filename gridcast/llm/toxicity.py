@@ -2,8 +2,9 @@
 
 The kernel compares two words by the character triples that they share in order, where up to two other
 characters may stand between neighbours: each gap character halves a triple's weight. So an insult
-stays close to its spellings with inserted characters. A sentence is as toxic as its worst word, and a
-document as toxic as its worst sentence.
+stays close to its spellings with inserted characters. Several characters in a row that are no letters
+count as one. Words of one or two letters in a row are also read as one word, which finds insults that
+are spelled with blanks. A document is as toxic as its worst word, spelled or not.
 
 The machine works on the kernel's Nystroem map for a few hundred landmark words. Its decision function
 is linear in the triples, so it is stored as one weight per triple and scores whole texts with numpy.
@@ -30,6 +31,8 @@ DECAY = 0.5
 GAPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]
 CODE_BITS = 6
 LONGEST = 64
+SHORT_WORD = 2
+SPELLED_WORDS = range(3, 13)
 
 # Letters and bytes of other scripts have codes of their own; everything else only makes a gap.
 _CODES = np.zeros(256, dtype=np.uint32)
@@ -40,18 +43,47 @@ _CODES[192:256] = 46 + np.arange(64) % 18
 
 def _triples(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """Per pair of gaps: positions where a triple starts, its code and its weight."""
-    codes = np.r_[_CODES[data], np.zeros(8, dtype=np.uint32)]
-    left = np.zeros(len(data), dtype=np.int32)
+    codes = _CODES[data]
+    kept = codes > 0
+    kept[1:] |= codes[:-1] > 0
+    kept[starts] = True
+    place = np.r_[0, np.cumsum(kept)]
+    starts, ends, kept = place[starts], place[ends], np.flatnonzero(kept)
+    n = len(kept)
+    codes = np.r_[codes[kept], np.zeros(8, dtype=np.uint32)]
+    left = np.zeros(n, dtype=np.int32)
     left[starts] = ends - starts
-    inside = np.zeros(len(data) + 1, dtype=np.int8)
-    inside[starts], inside[ends] = 1, 0
-    last = np.maximum.accumulate(np.where(left > 0, np.arange(len(data)), 0))
-    left = left[last] - (np.arange(len(data)) - last)
-    n = len(data)
+    last = np.maximum.accumulate(np.where(left > 0, np.arange(n), 0))
+    left = left[last] - (np.arange(n) - last)
     for a, b in GAPS:
         first, second, third = codes[:n], codes[a:n + a], codes[a + b:n + a + b]
         at = np.flatnonzero((left > a + b) & (first > 0) & (second > 0) & (third > 0))
-        yield at, (first[at] << 2 * CODE_BITS) | (second[at] << CODE_BITS) | third[at], DECAY ** (a + b - 2)
+        yield kept[at], (first[at] << 2 * CODE_BITS) | (second[at] << CODE_BITS) | third[at], DECAY ** (a + b - 2)
+
+
+def _spelled_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray,
+                   limit: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Neighbouring short words of a text joined to one, in every way: (data, starts, ends, text of each), up to `limit` at once.
+
+    Words without letters are passed over.
+    """
+    letters = np.r_[0, np.cumsum(_CODES[data] > 0)]
+    letters = letters[ends] - letters[starts]
+    some = np.flatnonzero(letters)
+    starts, ends, owner, short = starts[some], ends[some], owner[some], letters[some] <= SHORT_WORD
+    if not short.any():
+        return
+    new = np.r_[True, ~short[1:] | ~short[:-1] | (owner[1:] != owner[:-1])]
+    left = np.r_[np.flatnonzero(new)[1:], len(new)][np.cumsum(new) - 1] - np.arange(len(new))
+    for size in SPELLED_WORDS:
+        chosen = np.flatnonzero(short & (left >= size))
+        for at in (chosen[i:i + limit] for i in range(0, len(chosen), limit)):
+            words = (at[:, None] + np.arange(size)).ravel()
+            lengths = ends[words] - starts[words]
+            stops = np.cumsum(lengths)
+            joined = data[np.arange(stops[-1]) + np.repeat(starts[words] - stops + lengths, lengths)]
+            stops = stops[size - 1::size]
+            yield joined, np.r_[0, stops[:-1]], stops, owner[at]
 
 
 def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray,
@@ -107,14 +139,23 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -
     return w
 
 
+def _badness(values: np.ndarray) -> np.ndarray:
+    """0 to 1 for values from well below to well above the margin of clean words."""
+    return 1 / (1 + np.exp(np.minimum(-8 * (values + 0.5), 700)))
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray  # one per triple
     bias: float
     evidence: np.ndarray  # weights of a document's evidence, see evidence_of
 
-    def evidence_of(self, column: pa.Array) -> np.ndarray:
-        """Per text: the value of its worst word, the soft count of bad words, the logarithm of its words, and 1."""
+    def evidence_of(self, column: pa.Array, spelled: bool = True) -> np.ndarray:
+        """Per text: the value of its worst word, the soft count of bad words, the logarithm of its words, and 1.
+
+        With `spelled`, neighbouring short words also count as one. Such readings overlap, so only the worst
+        one of a text counts.
+        """
         out = [np.zeros((0, 4))]
         for _, _, data, offsets in text_slices(column):
             starts, ends, first = word_spans(data, offsets)
@@ -124,8 +165,16 @@ class ToxicityModel:
             if len(some):
                 at = first[:-1][some]
                 rows[some, 0] = np.maximum.reduceat(values, at)
-                rows[some, 1] = np.log1p(np.add.reduceat(1 / (1 + np.exp(-8 * (values + 0.5))), at))
+                rows[some, 1] = np.add.reduceat(_badness(values), at)
                 rows[some, 2] = np.log1p(np.diff(first)[some])
+            if spelled and len(some):
+                worst = np.full(len(rows), -np.inf)
+                owner = np.repeat(np.arange(len(rows)), np.diff(first))
+                for joined, begins, stops, texts in _spelled_words(data, starts, ends, owner):
+                    np.maximum.at(worst, texts, word_values(joined, begins, stops, self.weights[:, None])[:, 0] + self.bias)
+                rows[:, 0] = np.maximum(rows[:, 0], worst)
+                rows[:, 1] += _badness(worst)
+            rows[:, 1] = np.log1p(rows[:, 1])
             out.append(rows)
         return np.concatenate(out)
 
@@ -201,7 +250,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         value = np.concatenate([word_values(*_word_table(words[i:i + 50_000]), weights[:, None])[:, 0]
                                 for i in range(0, len(words), 50_000)]) + bias
     model = ToxicityModel(weights, bias, np.zeros(4))
-    model.evidence = _logistic(model.evidence_of(column.filter(pa.array(held))), label[held].astype(float))
+    model.evidence = _logistic(model.evidence_of(column.filter(pa.array(held)), spelled=False), label[held].astype(float))
     return model
 
 

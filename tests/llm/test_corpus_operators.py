@@ -308,6 +308,11 @@ def test_toxicity_finds_spelling_variants(spark, make_docs):
     held = range(0, 600, 5)
     assert np.mean([(found[i] >= 0.5) == (i % 2 == 0) for i in held]) > 0.95
     assert len(found) == 604 and found[1000] == found[1001] and max(found[1000], found[1002]) < 0.5
+    # Made-up spellings of the invented insults.
+    spelled = ["b l o c k h e a d", "n i t w i t", "bl oc kh ea d", "n  i  t\nw i t", "n - i - t - w - i - t", "n***i***t***w***i***t"]
+    texts = make_docs([*enumerate(f"{prose(7, 30)} {word} {prose(8, 30)}" for word in spelled), (10, f"{prose(7, 30)} a b c {prose(8, 30)}")])
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.toxicity_scores(texts, model, score_name="score").collect()}
+    assert found == {**dict.fromkeys(range(len(spelled)), True), 10: False}
     assert toxicity.toxicity_scores(make_docs([]), model, score_name="score").count() == 0
     with pytest.raises(ValueError):
         toxicity.toxicity_model(docs, labels.limit(0), F.lit(True))
