@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.decontaminate import contaminated
 from gridcast.llm.jaccard import similar_documents
+from gridcast.llm.labelled import MissingClass
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.pseudonyms import pseudonymize, secret_key
 from gridcast.llm.tables import free_name, stored
@@ -20,8 +21,14 @@ from gridcast.llm.toxicity import toxicity_model, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents with a toxicity of at least one half, learned from all labels."""
-    model = toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True))
+    """Drops documents with a toxicity of at least one half, learned from all labels.
+
+    All documents stay if the labels do not name both toxic and clean ones.
+    """
+    try:
+        model = toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True))
+    except MissingClass:
+        return docs
     score = free_name(docs, "toxicity")
     return toxicity_scores(docs, model, score_name=score).where(F.col(score) < 0.5).select(*docs.columns)
 

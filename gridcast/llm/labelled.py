@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class MissingClass(ValueError):
+    """The usable labels do not name documents of both classes, so there is nothing to learn."""
+
+
 def fold(folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo the number of folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

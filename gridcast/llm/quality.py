@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gridcast.llm.labelled import fold, labelled_sample
+from gridcast.llm.labelled import MissingClass, fold, labelled_sample
 from gridcast.llm.tables import stored
 from gridcast.llm.text import text_slices, word_hashes, word_spans
 
@@ -130,7 +130,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
     """Fits an ensemble on at most `per_class` good and as many poor documents among the usable labels."""
     sample = stored(with_statistics(labelled_sample(docs, labels, "quality", usable, per_class), ["label"]), "quality-sample")
     if sample.agg(F.countDistinct("label")).first()[0] < 2:
-        raise ValueError("the labels name no good or no poor document to learn from")
+        raise MissingClass("the labels name no good or no poor document to learn from")
     return fit_rules(sample)
 
 
@@ -140,9 +140,15 @@ def quality_scores(docs: DataFrame, rules: RuleEnsemble, keep: list[str]) -> Dat
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of all documents, learned from the labels of two of three folds."""
+    """Quality of all documents, learned from the labels of two of three folds.
+
+    Score and prediction are null if those labels do not name documents of both classes.
+    """
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    rules = quality_rules(docs, labels, fold(3) != 1)
-    return quality_scores(docs, rules, ["doc_id"]).select(
+    try:
+        scored = quality_scores(docs, quality_rules(docs, labels, fold(3) != 1), ["doc_id"])
+    except MissingClass:
+        scored = docs.select("doc_id", F.lit(None).cast("double").alias("quality"))
+    return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"))

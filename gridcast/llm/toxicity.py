@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gridcast.llm.labelled import fold, labelled_sample
+from gridcast.llm.labelled import MissingClass, fold, labelled_sample
 from gridcast.llm.text import text_slices, word_hashes, word_spans
 
 SAMPLE_PER_CLASS = 3000
@@ -271,14 +271,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column, per_class
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches])
         rows = rows.sort_values("doc_id", ignore_index=True)
-        if rows["label"].nunique() == 2:
+        if rows.loc[rows["text"].astype(str).str.strip() != "", "label"].nunique() == 2:
             model = fit_toxicity(rows["text"].tolist(), rows["label"].to_numpy().astype(int))
             yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "evidence": [model.evidence]})
 
     sample = labelled_sample(docs, labels, "toxic", usable, per_class)
     fitted = sample.repartition(1).mapInPandas(fit, "weights binary, bias double, evidence array<double>").collect()
     if not fitted:
-        raise ValueError("the labels name no toxic or no clean document to learn from")
+        raise MissingClass("the labels name no toxic or no clean document to learn from")
     weights, bias, evidence = fitted[0]
     return ToxicityModel(np.frombuffer(bytes(weights)), bias, np.array(evidence))
 
@@ -297,9 +297,16 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text", s
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of all documents, learned from the labels of four of five folds."""
+    """Toxicity of all documents, learned from the labels of four of five folds.
+
+    Score and prediction are null if those labels do not name documents of both classes.
+    """
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    model = toxicity_model(docs, labels, fold(5) != 0)
-    return toxicity_scores(docs.select("doc_id", "text"), model).select(
+    docs = docs.select("doc_id", "text")
+    try:
+        scored = toxicity_scores(docs, toxicity_model(docs, labels, fold(5) != 0))
+    except MissingClass:
+        scored = docs.withColumn("toxicity", F.lit(None).cast("double"))
+    return scored.select(
         "doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -327,3 +327,12 @@ def test_quality_rules_separate_held_out_texts(spark, make_docs):
     assert quality.quality_scores(make_docs([]), rules, ["doc_id"]).count() == 0
     with pytest.raises(ValueError):
         quality.quality_rules(docs, labels.limit(0), F.lit(True))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "one"), (2, None), (3, "three")]])
+def test_scores_are_null_without_labels_of_both_classes(spark, make_docs, tmp_path, rows):
+    make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 1) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for query in (toxicity.document_toxicity, quality.document_quality):
+        found = query(spark, str(tmp_path)).collect()
+        assert sorted((r.doc_id, r.score, r.predicted) for r in found) == [(i, None, None) for i, _ in rows]

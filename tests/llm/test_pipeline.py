@@ -40,5 +40,5 @@ def test_stages_take_an_empty_corpus(spark, make_docs, tmp_path):
     spark.createDataFrame([(i, 1, i % 2) for i in range(4)], "doc_id long, quality int, toxic int") \
         .write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for name, stage in corpus_pipeline.STAGES[1:]:
+    for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, make_docs([]), str(tmp_path)).count() == 0, name
