@@ -33,27 +33,44 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity_scores(docs, model, score_name=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
+def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents and the name of a column that tells all rows with an id apart.
+
+    That is `doc_id` itself, unless rows share an id: then the rows are stored with numbers of their own.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    if shared.isEmpty():
+        return docs, "doc_id"
+    row = free_name(docs, "row_id")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document of the smallest id of every group of near duplicates.
 
     Repeated rows of the same id and text are kept once; documents without an id stay.
     """
-    groups = stored(similar_documents(docs), "document-groups")
-    repeated = groups.where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    twice = stored(groups.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-                   .where("rows > 1").select("doc_id"), "repeated-ids")
-    if twice.isEmpty():
-        return kept
-    return kept.join(twice, "doc_id", "left_anti").select(*docs.columns).union(
-        kept.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    rows, row = with_row_ids(docs)
+    if row == "doc_id":
+        groups = stored(similar_documents(docs), "document-groups")
+        repeated = groups.where("component_id < doc_id").select("doc_id")
+        return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    named = rows.where("doc_id is not null")
+    groups = similar_documents(named, key=row).select(F.col("doc_id").alias(row), "component_id")
+    groups = stored(groups.join(named.select(row, "doc_id"), row), "document-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first"))
+    kept = named.join(first.select(f"first.{row}"), row, "left_semi")
+    # Texts without words are in no group, so their repeats are still there.
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = stored(contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct(),
-                   "leaking-documents")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows, row = with_row_ids(docs)
+    named = rows.where("doc_id is not null").select(F.col(row).alias("doc_id"), "text")
+    found = stored(contaminated(named, spark.read.parquet(f"{folder}/benchmark.parquet"))
+                   .select(F.col("doc_id").alias(row)).distinct(), "leaking-documents")
+    return rows.join(found, row, "left_anti").select(*docs.columns)
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

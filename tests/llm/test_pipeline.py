@@ -42,3 +42,17 @@ def test_stages_take_an_empty_corpus(spark, make_docs, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, make_docs([]), str(tmp_path)).count() == 0, name
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, make_docs, tmp_path):
+    item = prose(900, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    near = prose(3, 80) + " extra"
+    rows = [(3, prose(3, 80)), (5, near), (5, prose(5, 80)), (5, prose(5, 80)), (6, prose(6, 80) + " " + item), (6, prose(7, 80)),
+            (8, ""), (8, ""), (None, prose(3, 80)), (None, item)]
+    docs = make_docs(rows)
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert one.schema == docs.schema
+    assert sorted(map(str, ((r.doc_id, r.text) for r in one.collect()))) == sorted(map(str, (r for i, r in enumerate(rows) if i not in (1, 3, 7))))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(str, ((r.doc_id, r.text) for r in clean.collect()))) == sorted(map(str, (r for i, r in enumerate(rows) if i != 4)))
