@@ -12,7 +12,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.tables import commit_file, file_system, output_folder, stored, temporary_name
@@ -47,15 +47,22 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, refers_to
     return _record(headers, block)
 
 
+def _payload() -> Column:
+    return F.coalesce(F.col("html"), F.lit("")).cast("binary")
+
+
+def _digest() -> Column:
+    return F.sha1(_payload())
+
+
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page with a larger id also has."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    """(page_id, digest, refers_to) of payloads that a page with a larger id also has."""
     digests = stored(pages.where("page_id is not null").select(
-        "page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+        "page_id", _digest().alias("digest"), F.octet_length(_payload()).alias("size"))
         .where(F.col("size") >= least_bytes).drop("size"), "page-digests")
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")) \
         .where("refers_to > least").drop("least")
-    return digests.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_warc(pages: DataFrame, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -107,7 +114,7 @@ def write_warc(pages: DataFrame, least_bytes: int = 0, file_bytes: int = FILE_BY
                                                       strict=True)))
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    ordered = rows.join(revisits(rows, least_bytes), "page_id", "left").select("page_id", "url", "html", "refers_to") \
+    ordered = rows.withColumn("digest", _digest()).join(revisits(rows, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to") \
         .repartitionByRange("page_id").sortWithinPartitions("page_id", "url", F.xxhash64("html"))
     return stored(ordered.mapInArrow(write, "file string, records long, bytes long"), "warc-manifest")
 

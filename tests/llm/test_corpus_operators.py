@@ -253,6 +253,15 @@ def test_warc_round_trip(spark):
     assert warc.read_warc(warc.write_warc(pages.limit(0))).count() == 0
 
 
+def test_warc_keeps_every_payload_of_a_repeated_id(spark):
+    rows = [(1, "http://a.example", "one"), (1, "http://a.example", "two"), (1, "http://a.example", "three"), (2, "http://b.example", "one"),
+            (3, "http://c.example", "two")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.read_warc(warc.write_warc(pages)).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.html or "") for r in found) == [
+        (1, 0, "three"), (1, 2, ""), (1, 3, ""), (2, 0, "one"), (3, 0, "two")]
+
+
 def test_warc_files_repeat_byte_for_byte(spark):
     pages = spark.createDataFrame([(i, f"http://p{i}.example", prose(i, 50)) for i in range(40)], "page_id long, url string, html string")
     runs = []
