@@ -23,14 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import stored
 from gridcast.llm.text import mix64, text_slices
 
 PASSAGE = 50
 MARK = 20                   # bytes of the strings whose smallest hash chooses the shard
 SHARD_BYTES = 12 << 20
+SAMPLED_DOCUMENTS = 10_000
+CROWDED_SHARE = 0.01        # of the sampled documents
 WORD = 6                    # bytes that the sort of the suffixes takes as one letter; a multiple of 3
 _ODD = np.random.default_rng(50).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PASSAGE_WORDS = (*range(0, PASSAGE - 8, 8), PASSAGE - 8)      # where eight bytes start that cover a passage
 _RUNS = "doc_id long, digest long, begin int, end int"
 
 
@@ -89,8 +91,12 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.
 
 # ---- shards
 
-def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first, end, mark): runs of passage starts first to end - 1 with the same smallest hash, the mark."""
+def pieces(data: np.ndarray, offsets: np.ndarray,
+           crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first, end, mark): runs of passage starts first to end - 1 with the same smallest hash, the mark.
+
+    Starts whose mark is in `crowded` stand alone, with the hash of their whole passage as mark.
+    """
     starts = len(data) - PASSAGE + 1
     if starts <= 0:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
@@ -105,8 +111,15 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first = first[first < starts]
     text = np.searchsorted(offsets, first, "right") - 1
     end = np.minimum(np.r_[first[1:], starts], offsets[text + 1] - PASSAGE + 1)
-    kept = end > first
-    return text[kept], first[kept], end[kept], low[first[kept]]
+    mark = low[np.minimum(first, len(low) - 1)]
+    kept, alone = end > first, np.isin(mark, crowded)
+    split, kept = kept & alone, kept & ~alone
+    single = _spans(first[split], (end - first)[split])
+    whole = np.zeros(len(single), np.uint64)
+    for at in _PASSAGE_WORDS:
+        whole = mix64(whole + words[single + at])
+    return (np.r_[text[kept], np.searchsorted(offsets, single, "right") - 1], np.r_[first[kept], single],
+            np.r_[end[kept], single + 1], np.r_[mark[kept], whole])
 
 
 def _spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -137,13 +150,27 @@ def _repeated_in_run(data: np.ndarray, docs: np.ndarray, first: np.ndarray, leng
     return repeated
 
 
-def _deal(shards: int):
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as compressed differences, all lowest bytes first."""
+    steps = np.diff(values.astype("<i8"), prepend=0)
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * count, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
+
+
+_NUMBERS = ("doc_id", "digest", "begin", "starts", "mark")
+
+
+def _deal(shards: int, crowded: np.ndarray):
     """Cuts texts into pieces and packs those of each shard; pieces known to repeat become runs at once."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, digests = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "digest"))
             for start, _, data, offsets in text_slices(batch["text"], 2 << 20):
-                text, first, end, marks = pieces(data, offsets)
+                text, first, end, marks = pieces(data, offsets, crowded)
                 if not len(text):
                     continue
                 docs, digest, at = ids[start + text], digests[start + text], first - offsets[text]
@@ -154,14 +181,12 @@ def _deal(shards: int):
                 order = np.lexsort((known, shard))
                 cuts = np.flatnonzero(np.diff(shard[order] * 2 + known[order], prepend=-1))
                 parts = np.split(order, cuts[1:])
+                numbers = (docs, digest, at, end - first, marks >> np.uint64(32))
                 yield pa.record_batch({
                     "shard": shard[order][cuts],
                     "known": known[order][cuts],
-                    "doc_id": [docs[p].tobytes() for p in parts],
-                    "digest": [digest[p].tobytes() for p in parts],
-                    "begin": [at[p].astype("<u4").tobytes() for p in parts],
-                    "starts": [(end - first)[p].astype("<u4").tobytes() for p in parts],
-                    "mark": [(marks[p] >> np.uint64(32)).astype("<u4").tobytes() for p in parts],
+                    "pieces": [len(p) for p in parts],
+                    **{name: [_pack(v[p]) for p in parts] for name, v in zip(_NUMBERS, numbers, strict=True)},
                     "letters": [b"" if known[p[0]] else pa.compress(
                         data[_spans(first[p], length[p])].tobytes(), "zstd", asbytes=True) for p in parts]})
     return deal
@@ -178,7 +203,7 @@ def repeated_starts(letters: np.ndarray, docs: np.ndarray, starts: np.ndarray) -
     words = eight_bytes(letters)
     order = np.argsort(at)[:0] if not len(at) else suffix_order(letters, at, words)
     same = np.ones(max(len(order) - 1, 0), dtype=bool)
-    for step in (*range(0, PASSAGE - 8, 8), PASSAGE - 8):
+    for step in _PASSAGE_WORDS:
         column = words[order + step]
         same &= column[1:] == column[:-1]
     owner = np.zeros(len(letters), np.int64)
@@ -193,19 +218,19 @@ def repeated_starts(letters: np.ndarray, docs: np.ndarray, starts: np.ndarray) -
 
 def _sort_shard(table: pa.Table) -> pa.Table:
     """The repeated runs of one shard."""
-    def column(rows: pa.Table, name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    def numbers(rows: pa.Table) -> list[np.ndarray]:
+        return [np.concatenate([np.zeros(0, np.int64), *map(_unpack, rows[name].to_pylist(), rows["pieces"].to_pylist())])
+                for name in _NUMBERS]
 
-    columns = [("doc_id", "<i8"), ("digest", "<i8"), ("begin", "<u4"), ("starts", "<u4"), ("mark", "<u4")]
-    known, fresh = table.filter(table["known"]), table.filter(pc.invert(table["known"]))
-    ids, digest, begin, starts, _ = (column(known, *c) for c in columns)
+    ids, digest, begin, starts, _ = numbers(table.filter(table["known"]))
     out = [(ids, digest, begin, begin + starts + PASSAGE - 1)]
-    ids, digest, begin, starts, marks = (column(fresh, *c) for c in columns)
+    table = table.filter(pc.invert(table["known"]))
+    ids, digest, begin, starts, marks = numbers(table)
     if len(ids):
-        begin, starts = begin.astype(np.int64), starts.astype(np.int64)
-        sizes = [int((np.frombuffer(s, "<u4").astype(np.int64) + PASSAGE - 1).sum()) for s in fresh["starts"].to_pylist()]
+        ends = np.cumsum(table["pieces"].to_numpy())
+        sizes = np.add.reduceat(starts + PASSAGE - 1, np.r_[0, ends[:-1]]).tolist()
         letters = np.concatenate([np.frombuffer(pa.decompress(t, n, "zstd", asbytes=True), np.uint8)
-                                  for t, n in zip(fresh["letters"].to_pylist(), sizes, strict=True)])
+                                  for t, n in zip(table["letters"].to_pylist(), sizes, strict=True)])
         # Only marks of several documents can hold repeated passages.
         order = np.argsort(marks)
         group = np.flatnonzero(np.r_[True, np.diff(marks[order]) != 0])
@@ -226,6 +251,24 @@ def _sort_shard(table: pa.Table) -> pa.Table:
         [("doc_id", "i8"), ("digest", "i8"), ("begin", "i4"), ("end", "i4")])})
 
 
+def crowded_marks(docs: DataFrame) -> np.ndarray:
+    """Marks that many documents share, by a sample of the documents.
+
+    They only decide how passages are dealt to shards, so that no shard grows with the most frequent string.
+    """
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch["text"], 2 << 20):
+                text, _, _, mark = pieces(data, offsets, np.zeros(0, np.uint64))
+                yield pa.record_batch({"mark": np.unique(np.c_[text.astype(np.uint64), mark], axis=0)[:, 1].view(np.int64)})
+
+    rows = docs.count()
+    sampled = docs.select("text").sample(min(1.0, SAMPLED_DOCUMENTS / max(rows, 1)), seed=1)
+    often = max(2, int(min(rows, SAMPLED_DOCUMENTS) * CROWDED_SHARE))
+    found = sampled.mapInArrow(marks, "mark long").groupBy("mark").count().where(F.col("count") > often)
+    return np.sort(np.array([r.mark for r in found.collect()], np.int64).view(np.uint64))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, digest, begin, end): byte ranges of the texts that repeat passages of documents with smaller ids.
 
@@ -233,9 +276,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where(f"doc_id is not null and octet_length(text) >= {PASSAGE}")
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards = 1 + size * (PASSAGE + MARK) // 16 // SHARD_BYTES
-    packed = docs.mapInArrow(_deal(shards), "shard long, known boolean, doc_id binary, digest binary, begin binary, "
-                                            "starts binary, mark binary, letters binary")
+    shards = 1 + 4 * size // SHARD_BYTES                      # pieces overlap, which makes about four bytes of one
+    packed = docs.mapInArrow(_deal(shards, crowded_marks(docs)), "shard long, known boolean, pieces long, " + ", ".join(
+        f"{name} binary" for name in (*_NUMBERS, "letters")))
     return packed.groupBy("shard").applyInArrow(_sort_shard, _RUNS)
 
 
@@ -269,8 +312,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     gaps, and the digest of what is left. Null texts read as empty. Documents without an id lose nothing, and
     rows that share an id do not count as earlier than each other.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    runs = (stored(repeated_runs(docs), "repeated-runs").groupBy("doc_id", "digest")
+    shared_ids = not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+    digest = F.xxhash64("text") if shared_ids else F.lit(0).cast("long")
+    docs = docs.select("doc_id", "text", digest.alias("digest"))
+    runs = (repeated_runs(docs).groupBy("doc_id", "digest")
             .agg(F.collect_list(F.struct("begin", "end")).alias("runs")))
     return docs.join(runs, ["doc_id", "digest"], "left").select("doc_id", "text", "runs").mapInArrow(
         _remove, ", ".join(f"{name} {kind}" for name, kind in _REMOVED.items()))
