@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.frequent import frequent_hashes
 from gridcast.llm.tables import stored
 from gridcast.llm.text import mix64, text_slices, word_hashes
 
 LONGEST = 5
 THRESHOLD = 100
-HASH_BITS = 40
 COUNTERS = 1 << 17           # of one hash partition, when its share of the sequences is average
-MAX_FILTER_BITS = 1 << 29    # size bound of the table of surviving hashes that every task gets
+HELD_COUNTS = 1 << 20        # phrases with their text that a task holds
 
 _WORD, _BLANK, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -77,99 +77,6 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, Sequences]]:
         yield first, Sequences(data, offsets, languages[first:end])
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Integers byte by byte: first all lowest bytes, then the next ones. Shuffles compress that well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
-def added_up(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in rising order with the sums of their counts."""
-    order = np.argsort(values)
-    values, counts = values[order], counts[order]
-    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, dtype=int)
-    return values[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-class Summary:
-    """A Misra-Gries summary: counters of the most frequent values of a stream.
-
-    When there are more than `capacity` values, all counters fall by the same number, and those at zero go.
-    Each such step takes its number from over `capacity` counters, so the counters fall by less than the
-    stream's length / capacity in total. That total never reaches `threshold`, even if the stream is longer than
-    expected: the summary keeps more counters then. So a value that occurs `threshold` times is never lost.
-    """
-
-    def __init__(self, capacity: int, threshold: int) -> None:
-        self.capacity, self.threshold, self.fallen = capacity, threshold, 0
-        self.values, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        self.waiting_values = 0
-
-    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
-        self.waiting.append((values, counts))
-        self.waiting_values += len(values)
-        if self.waiting_values >= max(self.capacity, len(self.values)):
-            self._merge()
-
-    def _merge(self) -> None:
-        parts = [(self.values, self.counts), *self.waiting]
-        self.waiting, self.waiting_values = [], 0
-        values, counts = added_up(np.concatenate([v for v, _ in parts]), np.concatenate([c for _, c in parts]))
-        if len(values) > self.capacity:
-            place = len(values) - self.capacity - 1
-            fall = min(int(np.partition(counts, place)[place]), self.threshold - 1 - self.fallen)
-            self.fallen += fall
-            values, counts = values[counts > fall], counts[counts > fall] - fall
-        self.values, self.counts = values, counts
-
-    def frequent(self) -> np.ndarray:
-        """All values that may occur `threshold` times, in rising order."""
-        self._merge()
-        return self.values[self.counts + self.fallen >= self.threshold]
-
-
-def _summaries(docs: DataFrame, partitions: int, threshold: int, filter_bits: int) -> DataFrame:
-    """(bucket, bits): for each hash partition, which cells of the filter hold a possibly frequent sequence."""
-    low_bits = np.uint64(HASH_BITS - (partitions - 1).bit_length())
-    cell_bits = np.uint64(HASH_BITS - (filter_bits - 1).bit_length())
-    cells = filter_bits // partitions
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, run in _runs(batch):
-                found = [h >> np.uint64(64 - HASH_BITS) for _, _, h in run]
-                if not found:
-                    continue
-                values = np.sort(np.concatenate(found))
-                first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-                counts, values = np.diff(np.r_[first, len(values)]), values[first]
-                buckets = (values >> low_bits).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(buckets, prepend=-1))
-                spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)], strict=True))
-                yield pa.record_batch({
-                    "bucket": buckets[cuts],
-                    "steps": [_planes(np.diff(values[a:b], prepend=np.uint64(0))) for a, b in spans],
-                    "counts": [_planes(counts[a:b]) for a, b in spans]})
-
-    def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[int, Summary] = {}
-        for batch in batches:
-            for bucket, steps, counts in zip(*(batch[c].to_pylist() for c in ("bucket", "steps", "counts")), strict=True):
-                summary = kept.setdefault(bucket, Summary(COUNTERS, threshold))
-                summary.add(np.cumsum(_from_planes(steps), dtype=np.uint64), _from_planes(counts).astype(np.int64))
-        for bucket, summary in kept.items():
-            bits = np.zeros(cells, dtype=np.uint8)
-            bits[(summary.frequent() >> cell_bits).astype(np.int64) - bucket * cells] = 1
-            yield pa.record_batch({"bucket": [bucket], "bits": [np.packbits(bits).tobytes()]})
-
-    return (docs.mapInArrow(hashed, "bucket long, steps binary, counts binary")
-            .repartition(partitions, "bucket").mapInArrow(summarized, "bucket long, bits binary"))
-
-
 def phrase_counts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(lang, phrase, words, a): how often each sequence of one to five words occurs, if at least `threshold` times.
 
@@ -180,38 +87,55 @@ def phrase_counts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
     sequences = LONGEST * size // 2                                   # more than there can be
     partitions = 1 << max(3, (sequences // threshold // COUNTERS).bit_length())
-    filter_bits = min(MAX_FILTER_BITS, 1 << max(16, (2 * sequences // threshold).bit_length()))
-    filter_bits = max(filter_bits, 8 * partitions)
-    frequent = np.zeros((partitions, filter_bits // partitions // 8), dtype=np.uint8)
-    for row in _summaries(docs.select("text", "language_key"), partitions, threshold, filter_bits).toLocalIterator():
-        frequent[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.ravel())
-    shift = np.uint64(64 - (filter_bits - 1).bit_length())
+
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, run in _runs(batch):
+            yield np.concatenate([np.zeros(0, np.uint64), *(h for _, _, h in run)])
+
+    frequent = frequent_hashes(docs.select("text", "language_key"), hashes, threshold, partitions,
+                               1 << max(16, (2 * sequences // threshold).bit_length()), COUNTERS)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def found(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        langs = batch["lang"].cast(pa.string())
+        for begin, run in _runs(batch):
+            hashes, firsts, words = [], [], []
+            for length, first, h in run:
+                kept = np.flatnonzero(shared.value.may_hold(h))
+                hashes.append(h[kept])
+                firsts.append(first[kept])
+                words.append(np.full(len(kept), length))
+            if not hashes:
+                continue
+            _, at, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+            first, length = np.concatenate(firsts)[at], np.concatenate(words)[at]
+            yield pa.table({"lang": langs.take(pa.array(begin + run.text[first])),
+                            "phrase": run.spell(first, length).cast(pa.string()),
+                            "words": length.astype(np.int32), "a": counts.astype(np.int64)})
+            of_text = np.bincount(run.text)
+            held = np.flatnonzero(of_text)
+            yield pa.table({"lang": langs.take(pa.array(begin + held)), "phrase": pa.array([""] * len(held)),
+                            "words": np.zeros(len(held), np.int32), "a": of_text[held].astype(np.int64)})
+
+    def added(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(["lang", "phrase", "words"]).aggregate([("a", "sum")])
+        return sums.rename_columns({"a_sum": "a"}).select(["lang", "phrase", "words", "a"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        """Adds up the counts of a task before they leave it, as far as memory allows."""
+        waiting, rows = [], 0
         for batch in batches:
-            langs = batch["lang"]
-            for begin, run in _runs(batch):
-                hashes, firsts, words = [], [], []
-                for length, first, h in run:
-                    cell = h >> shift
-                    kept = np.flatnonzero(table[cell >> np.uint64(3)] & (128 >> (cell & np.uint64(7)).astype(np.uint8)))
-                    hashes.append(h[kept])
-                    firsts.append(first[kept])
-                    words.append(np.full(len(kept), length))
-                if not hashes:
-                    continue
-                _, at, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
-                first, length = np.concatenate(firsts)[at], np.concatenate(words)[at]
-                yield pa.record_batch({"lang": langs.take(pa.array(begin + run.text[first])).cast(pa.string()),
-                                       "phrase": run.spell(first, length).cast(pa.string()),
-                                       "words": length.astype(np.int32), "a": counts.astype(np.int64)})
-                of_text = np.bincount(run.text, minlength=1)
-                held = np.flatnonzero(of_text)
-                yield pa.record_batch({"lang": langs.take(pa.array(begin + held)).cast(pa.string()),
-                                       "phrase": pa.array([""] * len(held)), "words": np.zeros(len(held), np.int32),
-                                       "a": of_text[held].astype(np.int64)})
+            for table in found(batch):
+                waiting.append(table)
+                rows += len(table)
+                if rows > HELD_COUNTS:
+                    waiting = [added(waiting)]
+                    rows = len(waiting[0])
+                    if rows > HELD_COUNTS // 2:
+                        yield from waiting[0].to_batches()
+                        waiting, rows = [], 0
+        if waiting:
+            yield from added(waiting).to_batches()
 
     rows = docs.mapInArrow(counted, "lang string, phrase string, words int, a long")
     return rows.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(f"words = 0 or a >= {threshold}")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from gridcast.llm import phrases
+from gridcast.llm import frequent, phrases
 
 SCHEMA = "doc_id long, text string, lang string, a string, words string, phrase string, rank int"
 
@@ -70,11 +70,11 @@ def test_no_documents_and_no_phrases(spark):
 
 def test_summary_keeps_all_frequent_values():
     rng = np.random.default_rng(5)
-    stream = np.r_[np.repeat(np.arange(30), 50), rng.integers(100, 4000, 4000)].astype(np.uint64)
+    stream = np.r_[np.repeat(np.arange(30), 50), rng.integers(100, 4000, 4000)].astype(np.int64)
     rng.shuffle(stream)
     for capacity in (10, 120, 5000):     # the first is too small for this stream
-        summary = phrases.Summary(capacity, 50)
+        summary = frequent.Summary(50, capacity)
         for part in np.array_split(stream, 40):
-            summary.add(*phrases.added_up(part, np.ones(len(part), np.int64)))
+            summary.add(*frequent.added_up(part, np.ones(len(part), np.int64)))
         assert set(range(30)) <= set(summary.frequent().tolist())
         assert summary.fallen < 50
