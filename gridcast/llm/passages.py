@@ -1,9 +1,10 @@
 """Removal of passages that repeat from earlier documents, found with suffix arrays.
 
 A passage is any string of 50 bytes. All places where a passage could start, the suffixes of the corpus, are
-dealt to shards by the smallest hash among the passage's 20-byte strings. Equal passages have the same
+dealt to shards by the smallest hash among the passage's 16-byte strings. Equal passages have the same
 smallest hash and so meet in one shard, and neighbouring starts mostly share it, so they travel as one piece of
-text. Each shard then sorts its suffixes by a difference cover:
+text. A first pass finds the hashes that occur in several documents, and only pieces with those travel at all.
+Each shard then sorts its suffixes by a difference cover:
 
 1. Suffixes at two of every three positions are sorted by triples of short words, and equal triples get one name.
 2. Triples of names are sorted and named in turn, until a name stands for at least 50 bytes.
@@ -20,14 +21,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.frequent import frequent_hashes, pack, unpack
 from gridcast.llm.text import mix64, text_slices
 
 PASSAGE = 50
-MARK = 20                   # bytes of the strings whose smallest hash chooses the shard
+MARK = 16                   # bytes of the strings whose smallest hash chooses the shard
 SHARD_BYTES = 12 << 20
+RUN_BYTES = 2 << 20         # of text that a task handles at once
 SAMPLED_DOCUMENTS = 10_000
 CROWDED_SHARE = 0.01        # of the sampled documents
 WORD = 6                    # bytes that the sort of the suffixes takes as one letter; a multiple of 3
@@ -70,6 +74,10 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.
     name[covered] = names(words[covered] >> np.uint64(8 * (8 - WORD)))
     reach = WORD
     while reach < PASSAGE:                                    # reach is a multiple of 3: covered positions lead to covered ones
+        if 3 * reach >= PASSAGE:                              # the last names are only needed at the starts and after them
+            needed = np.zeros(size + 2, dtype=bool)
+            needed[starts] = needed[starts + 1] = needed[starts + 2] = True
+            covered = covered[needed[covered]]
         name[covered] = names(name[covered], name[covered + reach], name[covered + 2 * reach])
         reach *= 3
     one, two, other = (starts[starts % 3 == r] for r in (1, 2, 0))
@@ -128,11 +136,12 @@ def _spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(begin - total + length, length) + np.arange(total[-1] if len(total) else 0)
 
 
-def _repeated_in_run(data: np.ndarray, docs: np.ndarray, first: np.ndarray, length: np.ndarray,
-                     marks: np.ndarray) -> np.ndarray:
-    """Which pieces equal one of an earlier document among the texts at hand.
+def _whole_repeats(data: np.ndarray, docs: np.ndarray, first: np.ndarray, length: np.ndarray,
+                   marks: np.ndarray) -> np.ndarray:
+    """Which pieces equal, as a whole, one of an earlier document among those at hand.
 
-    A frequent passage so reaches the shards once for each run of texts, not once for each document.
+    They need no place in a suffix array. So a frequent passage reaches the shards once for each run of texts, and
+    their suffix arrays once, not once for each document.
     """
     order = np.lexsort((docs, length, marks))
     a, b = order[:-1], order[1:]
@@ -150,32 +159,22 @@ def _repeated_in_run(data: np.ndarray, docs: np.ndarray, first: np.ndarray, leng
     return repeated
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers as compressed differences, all lowest bytes first."""
-    steps = np.diff(values.astype("<i8"), prepend=0)
-    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(data: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * count, "zstd", asbytes=True), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
-
-
 _NUMBERS = ("doc_id", "digest", "begin", "starts", "mark")
 
 
-def _deal(shards: int, crowded: np.ndarray):
+def _deal(shards: int, crowded: np.ndarray, shared: Broadcast):
     """Cuts texts into pieces and packs those of each shard; pieces known to repeat become runs at once."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, digests = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "digest"))
-            for start, _, data, offsets in text_slices(batch["text"], 2 << 20):
-                text, first, end, marks = pieces(data, offsets, crowded)
+            for start, _, data, offsets in text_slices(batch["text"], RUN_BYTES):
+                found = pieces(data, offsets, crowded)
+                text, first, end, marks = (column[shared.value.may_hold(found[3])] for column in found)
                 if not len(text):
                     continue
                 docs, digest, at = ids[start + text], digests[start + text], first - offsets[text]
                 length = end - first + PASSAGE - 1
-                known = _repeated_in_run(data, docs, first, length, marks)
+                known = _whole_repeats(data, docs, first, length, marks)
                 # Runs already known pass through any shard.
                 shard = (marks % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((known, shard))
@@ -186,7 +185,7 @@ def _deal(shards: int, crowded: np.ndarray):
                     "shard": shard[order][cuts],
                     "known": known[order][cuts],
                     "pieces": [len(p) for p in parts],
-                    **{name: [_pack(v[p]) for p in parts] for name, v in zip(_NUMBERS, numbers, strict=True)},
+                    **{name: [pack(v[p]) for p in parts] for name, v in zip(_NUMBERS, numbers, strict=True)},
                     "letters": [b"" if known[p[0]] else pa.compress(
                         data[_spans(first[p], length[p])].tobytes(), "zstd", asbytes=True) for p in parts]})
     return deal
@@ -219,7 +218,7 @@ def repeated_starts(letters: np.ndarray, docs: np.ndarray, starts: np.ndarray) -
 def _sort_shard(table: pa.Table) -> pa.Table:
     """The repeated runs of one shard."""
     def numbers(rows: pa.Table) -> list[np.ndarray]:
-        return [np.concatenate([np.zeros(0, np.int64), *map(_unpack, rows[name].to_pylist(), rows["pieces"].to_pylist())])
+        return [np.concatenate([np.zeros(0, np.int64), *map(unpack, rows[name].to_pylist(), rows["pieces"].to_pylist())])
                 for name in _NUMBERS]
 
     ids, digest, begin, starts, _ = numbers(table.filter(table["known"]))
@@ -237,7 +236,11 @@ def _sort_shard(table: pa.Table) -> pa.Table:
         several = np.minimum.reduceat(ids[order], group) != np.maximum.reduceat(ids[order], group)
         kept = np.sort(order[np.repeat(several, np.diff(np.r_[group, len(order)]))])
         length = starts + PASSAGE - 1
-        letters = letters[_spans((np.cumsum(length) - length)[kept], length[kept])]
+        first = (np.cumsum(length) - length)[kept]
+        whole = _whole_repeats(letters, ids[kept], first, length[kept], marks[kept])
+        again, kept = kept[whole], kept[~whole]
+        out.append((ids[again], digest[again], begin[again], begin[again] + length[again]))
+        letters = letters[_spans(first[~whole], length[kept])]
         ids, digest, begin, starts = ids[kept], digest[kept], begin[kept], starts[kept]
         _, repeated = repeated_starts(letters, ids, starts)
         piece = np.repeat(np.arange(len(ids)), starts)
@@ -251,6 +254,14 @@ def _sort_shard(table: pa.Table) -> pa.Table:
         [("doc_id", "i8"), ("digest", "i8"), ("begin", "i4"), ("end", "i4")])})
 
 
+def _marks_by_text(data: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """The marks of all pieces, each once for every text that has it."""
+    text, _, _, marks = pieces(data, offsets, crowded)
+    order = np.lexsort((text, marks))
+    text, marks = text[order], marks[order]
+    return marks[np.r_[True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])]] if len(marks) else marks
+
+
 def crowded_marks(docs: DataFrame) -> np.ndarray:
     """Marks that many documents share, by a sample of the documents.
 
@@ -258,9 +269,8 @@ def crowded_marks(docs: DataFrame) -> np.ndarray:
     """
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch["text"], 2 << 20):
-                text, _, _, mark = pieces(data, offsets, np.zeros(0, np.uint64))
-                yield pa.record_batch({"mark": np.unique(np.c_[text.astype(np.uint64), mark], axis=0)[:, 1].view(np.int64)})
+            for _, _, data, offsets in text_slices(batch["text"], RUN_BYTES):
+                yield pa.record_batch({"mark": _marks_by_text(data, offsets, np.zeros(0, np.uint64)).view(np.int64)})
 
     rows = docs.count()
     sampled = docs.select("text").sample(min(1.0, SAMPLED_DOCUMENTS / max(rows, 1)), seed=1)
@@ -276,8 +286,17 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where(f"doc_id is not null and octet_length(text) >= {PASSAGE}")
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    crowded = crowded_marks(docs)
+
+    def marks(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_slices(batch["text"], RUN_BYTES):
+            yield _marks_by_text(data, offsets, crowded)
+
+    expected = 1 + size // 16                                 # a mark serves about 16 starts
+    shared = frequent_hashes(docs.select("text"), marks, 2, 1 << max(3, (expected >> 20).bit_length()),
+                             1 << max(16, (4 * expected).bit_length()))
     shards = 1 + 4 * size // SHARD_BYTES                      # pieces overlap, which makes about four bytes of one
-    packed = docs.mapInArrow(_deal(shards, crowded_marks(docs)), "shard long, known boolean, pieces long, " + ", ".join(
+    packed = docs.mapInArrow(_deal(shards, crowded, docs.sparkSession.sparkContext.broadcast(shared)), "shard long, known boolean, pieces long, " + ", ".join(
         f"{name} binary" for name in (*_NUMBERS, "letters")))
     return packed.groupBy("shard").applyInArrow(_sort_shard, _RUNS)
 
