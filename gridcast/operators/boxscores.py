@@ -35,6 +35,15 @@ def loaded_responses(boxscore_feed: DataFrame, games: DataFrame) -> DataFrame:
             .groupBy("game_id").agg(F.min("fetched_at").alias("fetched_at")))
 
 
+def not_yet_loaded(chosen: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """The chosen responses (game_id, fetched_at) of games that are not loaded, or from a later response."""
+    if loaded is None:
+        return chosen
+    before = loaded.select("game_id", F.col("fetched_at").alias("_loaded_at"))
+    return (chosen.join(before, "game_id", "left").filter("_loaded_at is null or fetched_at < _loaded_at")
+            .select("game_id", "fetched_at"))
+
+
 def pending_boxscores(games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
     """Final games with no non-empty response yet: the work list of the next load."""
     loaded = boxscore_feed.filter(F.col("boxscore").isNotNull()).select("game_id")

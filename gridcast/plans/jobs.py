@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import full_name, player_name_key, team_code_key
 from gridcast.functions.scoring import projected_points
-from gridcast.operators import lineups, projections, quality
+from gridcast.operators import boxscores, lineups, projections, quality
 from gridcast.operators.ingest import FINAL
 from gridcast.operators.stats import KEY
 from gridcast.plans import modeling, upkeep
 from gridcast.plans.league import League
 from gridcast.rules import DEFENSE_TARGETS, DST_POSITION, PLAYER_TARGETS, STAT_CATEGORIES
+from gridcast.sources.feeds import FeedSet
 from gridcast.sources.store import TableStore
 
 
@@ -53,6 +57,61 @@ def weekly_refresh(lg: League) -> DataFrame:
     return _row_counts(tables)
 
 
+REFRESHED_KEYS = {
+    "teams": ["team_id"], "players": ["player_id"], "games": ["game_id"], **{t: KEY for _, t, _ in STAT_CATEGORIES},
+    "game_player_status": KEY, "offensive_player_stats": KEY, "defensive_team_stats": ["game_id", "team_id"],
+    "team_games": ["game_id", "team_id"], "projected_player_status": KEY}
+
+
+def refresh_stored_tables(feeds: FeedSet, store: TableStore) -> DataFrame:
+    """The weekly refresh on top of the stored tables; reports what changed in each.
+
+    Only box scores that are not loaded yet are flattened, and only the statuses they can affect are worked out
+    again. The tables end up as one load of all feeds would leave them, and a run without news writes nothing.
+    A run that broke off is simply repeated: games count as loaded once everything else is written.
+
+    Returns (table_name, rows_before, rows_after, added, changed, removed); rows are told apart by the table's key.
+    """
+    before = {name: store.read(name) for name in REFRESHED_KEYS}
+    first_run = store.read("loaded_responses") is None
+    lg = League(feeds, previous=None if first_run else store)
+    upkeep.load_teams(lg, store)
+    players, games = upkeep.load_players(lg, store), upkeep.finalize_games(lg, store)
+    lg.__dict__.update(players=players, games=games)
+    loaded = lg.new_responses.select("game_id")
+    for _, table, _ in STAT_CATEGORIES:
+        lines = boxscores.stat_lines(feeds.boxscore_feed, lg.new_responses, table)
+        lg.use_stat_table(table, store.replace_groups(table, lines, loaded))
+    lg.__dict__["rosters"] = store.replace_groups(
+        "rosters", boxscores.roster_statuses(feeds.boxscore_feed, lg.new_responses), loaded)
+    lg.__dict__["offensive_player_stats"] = store.replace_groups("offensive_player_stats", lg.new_offense, loaded)
+    # Statuses compare the schedule with the stored one, so they come before it.
+    if first_run:
+        statuses = store.replace("game_player_status", lg.game_player_status)
+    else:
+        statuses = store.replace_groups("game_player_status", *lg.changed_statuses)
+    lg.__dict__["game_player_status"] = statuses
+    store.sync("defensive_team_stats", lg.defensive_team_stats)
+    store.sync("team_games", lg.team_games)
+    store.sync("projected_player_status", lg.projected_statuses)
+    store.upsert("loaded_responses", lg.new_responses, ["game_id"])
+    report = [table_changes(name, before[name], store.read(name), keys) for name, keys in REFRESHED_KEYS.items()]
+    return reduce(DataFrame.unionByName, report)
+
+
+def table_changes(name: str, before: DataFrame | None, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that compares two versions of a table by its key; null values equal each other."""
+    values = [c for c in after.columns if c not in keys]
+    old = after.limit(0) if before is None else before
+    both = (old.select(*keys, F.struct(*values).alias("_old"))
+            .join(after.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"))
+    return both.agg(
+        F.count("_old").alias("rows_before"), F.count("_new").alias("rows_after"),
+        F.count_if(F.col("_old").isNull()).alias("added"),
+        F.count_if(F.col("_old").isNotNull() & F.col("_new").isNotNull() & (F.col("_old") != F.col("_new"))).alias("changed"),
+        F.count_if(F.col("_new").isNull()).alias("removed")).select(F.lit(name).alias("table_name"), "*")
+
+
 def use_model_projections(lg: League, store: TableStore) -> League:
     """Switches the league's player and defense projections to the fitted models."""
     lg.__dict__["player_projections"] = lg._stored("player_projections", upkeep.model_player_projections(lg, store))

@@ -18,6 +18,7 @@ from gridcast.operators.lookback import lookback_slots
 from gridcast.session import run_folder
 from gridcast.sources.sinks import replace_groups
 from gridcast.sources.feeds import FeedSet
+from gridcast.sources.store import TableStore
 
 
 class League:
@@ -32,7 +33,7 @@ class League:
     """
 
     def __init__(self, feeds: FeedSet, lookback: int = LOOKBACK_GAMES, write_tables: bool = True,
-                 previous: str | None = None):
+                 previous: str | TableStore | None = None):
         self.feeds = feeds
         self.spark: SparkSession = feeds.spark
         self.lookback = lookback
@@ -41,8 +42,14 @@ class League:
         self._folder: str | None = None
 
     def _previous(self, name: str) -> DataFrame:
+        if isinstance(self.previous, TableStore):
+            return self.previous.read(name)
         return self.spark.read.parquet(f"{self.previous}/{name}")
 
+    def _reloaded(self, name: str, fresh: DataFrame) -> DataFrame:
+        """A table of the earlier run with the rows of newly loaded games in place of their old ones."""
+        return self._stored(name, replace_groups(self._previous(name), fresh, self.new_responses.select("game_id")))
+
     @property
     def folder(self) -> str:
         """Where this league's tables are stored (one fresh folder per instance)."""
@@ -90,16 +97,16 @@ class League:
         """(game_id, fetched_at) of the response loaded for each Final game."""
         if self.previous is None:
             return self._stored("chosen_responses", self.new_responses)
-        return self._stored("chosen_responses", self._previous("loaded_responses").unionByName(self.new_responses))
+        return self._stored("chosen_responses", replace_groups(
+            self._previous("loaded_responses"), self.new_responses, self.new_responses.select("game_id")))
 
     @cached_property
     def new_responses(self) -> DataFrame:
-        """Responses to load in this run: all of them, or those of games not loaded before."""
+        """Responses to load in this run: all of them, or those of games not loaded before or from a later response."""
         chosen = boxscores.loaded_responses(self.feeds.boxscore_feed, self.games)
         if self.previous is None:
             return chosen
-        return self._stored("new_responses", chosen.join(self._previous("loaded_responses").select("game_id"),
-                                                         "game_id", "left_anti"))
+        return self._stored("new_responses", boxscores.not_yet_loaded(chosen, self._previous("loaded_responses")))
 
     @cached_property
     def pending_boxscores(self) -> DataFrame:
@@ -111,11 +118,14 @@ class League:
             if self.previous is None:
                 lines = boxscores.stat_lines(self.feeds.boxscore_feed, self.loaded_boxscores, table)
             else:
-                new = boxscores.stat_lines(self.feeds.boxscore_feed, self.new_responses, table)
-                lines = self._stored(table, self._previous(table).unionByName(new))
+                lines = self._reloaded(table, boxscores.stat_lines(self.feeds.boxscore_feed, self.new_responses, table))
             self._stat_tables[table] = lines
         return self._stat_tables[table]
 
+    def use_stat_table(self, table: str, lines: DataFrame) -> None:
+        """Takes a stat table that is stored already."""
+        self._stat_tables[table] = lines
+
     @cached_property
     def _stat_tables(self) -> dict[str, DataFrame]:
         return {}
@@ -128,8 +138,7 @@ class League:
     def rosters(self) -> DataFrame:
         if self.previous is None:
             return boxscores.roster_statuses(self.feeds.boxscore_feed, self.loaded_boxscores)
-        new = boxscores.roster_statuses(self.feeds.boxscore_feed, self.new_responses)
-        return self._stored("rosters", self._previous("rosters").unionByName(new))
+        return self._reloaded("rosters", boxscores.roster_statuses(self.feeds.boxscore_feed, self.new_responses))
 
     # ---- wide statistics and points
     @cached_property
@@ -139,7 +148,19 @@ class League:
     @cached_property
     def offensive_player_stats(self) -> DataFrame:
         """The wide offensive table with actual fantasy points."""
-        return self._stored("offensive_player_stats", stats.with_actual_points(stats.offensive_player_stats(self.offensive_tables)))
+        if self.previous is None:
+            return self._stored("offensive_player_stats", self._wide(self.offensive_tables))
+        return self._reloaded("offensive_player_stats", self.new_offense)
+
+    @cached_property
+    def new_offense(self) -> DataFrame:
+        """The wide offensive rows of the games loaded in this run."""
+        games = self.new_responses.select("game_id")
+        return self._wide({t: lines.join(games, "game_id", "left_semi") for t, lines in self.offensive_tables.items()})
+
+    @staticmethod
+    def _wide(tables: dict[str, DataFrame]) -> DataFrame:
+        return stats.with_actual_points(stats.offensive_player_stats(tables))
 
     @cached_property
     def later_responses(self) -> DataFrame:
@@ -189,8 +210,16 @@ class League:
         if self.previous is None:
             return self._stored("game_player_status", status.game_player_status(
                 self.rosters, self.loaded_boxscores, self.offensive_player_stats, self.team_games, self.lookback))
-        # Newly loaded games, loaded games whose lookback window holds one, and games whose
-        # window moved (a late result entered the schedule) get their statuses recomputed.
+        return self._stored("game_player_status",
+                            replace_groups(self._previous("game_player_status"), *self.changed_statuses))
+
+    @cached_property
+    def changed_statuses(self) -> tuple[DataFrame, DataFrame]:
+        """(statuses, games) of the games whose statuses this run can change.
+
+        Those are newly loaded games, loaded games whose lookback window holds one, and games whose window moved
+        because a late result entered the schedule.
+        """
         new_games = self.new_responses.select("game_id")
         new_team_games = self.team_games.join(new_games, "game_id", "left_semi").select("game_id", "team_id")
         seeing = (lookback_slots(self.team_games, new_team_games, self.lookback)
@@ -200,10 +229,10 @@ class League:
                  .filter(~F.col("prev_game_id").eqNullSafe(F.col("_before"))).select("game_id"))
         affected = (new_games.unionByName(seeing).unionByName(moved).distinct()
                     .join(self.loaded_boxscores.select("game_id"), "game_id", "left_semi"))
+        affected = self._stored("changed_status_games", affected)
         fresh = status.game_player_status(self.rosters.join(affected, "game_id", "left_semi"), affected,
                                           self.offensive_player_stats, self.team_games, self.lookback)
-        return self._stored("game_player_status",
-                            replace_groups(self._previous("game_player_status"), fresh, affected))
+        return fresh, affected
 
     @cached_property
     def latest_game_per_team(self) -> DataFrame:

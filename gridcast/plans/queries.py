@@ -86,12 +86,12 @@ def offense_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def offensive_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The wide offensive table: all 28 measures per game, team and player."""
-    return _league(spark, folder).offensive_player_stats.select(*KEY, *OFFENSIVE_MEASURES)
+    return upkeep.save_offensive_stats(*_with_store(spark, folder)).select(*KEY, *OFFENSIVE_MEASURES)
 
 
 def actual_fantasy_points(spark: SparkSession, folder: str) -> DataFrame:
     """Actual fantasy points per game, team and player, in exact decimals."""
-    return _league(spark, folder).offensive_player_stats.select(*KEY, "fantasy_points")
+    return upkeep.save_offensive_stats(*_with_store(spark, folder)).select(*KEY, "fantasy_points")
 
 
 def defense_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,8 @@ def actual_defense_points(spark: SparkSession, folder: str) -> DataFrame:
 # ---- schedule and statuses
 def team_games(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's Final and next-slate games with home flag, opponent and lookback start."""
-    return _league(spark, folder).team_games
+    lg, store = _with_store(spark, folder)
+    return store.sync("team_games", lg.team_games)
 
 
 def next_slate(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +134,8 @@ def latest_game_per_team(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_player_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Projected starters and inactive players for upcoming games."""
-    return _league(spark, folder).projected_statuses
+    lg, store = _with_store(spark, folder)
+    return store.sync("projected_player_status", lg.projected_statuses)
 
 
 # ---- feed quality
@@ -405,7 +407,7 @@ def backtest_projections(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams
 def stream_game_status(spark: SparkSession, folder: str) -> DataFrame:
     """Stored games kept current from the game feed read as a stream."""
-    return stream_jobs.stream_games(spark, feed_path(folder, "game_feed"))
+    return TableStore(spark, folder).sync("games", stream_jobs.stream_games(spark, feed_path(folder, "game_feed")))
 
 
 def stream_salary_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,22 +29,33 @@ def load_games(lg: League, store: TableStore) -> DataFrame:
 
 
 def finalize_games(lg: League, store: TableStore) -> DataFrame:
-    return store.replace("games", ingest.finalize_games(load_games(lg, store), lg.feeds.game_feed))
+    """Stored games with their results; only games whose result is new change."""
+    return store.sync("games", ingest.finalize_games(load_games(lg, store), lg.feeds.game_feed))
 
 
 def load_stat_table(lg: League, store: TableStore, table: str) -> DataFrame:
-    """Flattens one category of the box scores whose games the table does not hold yet."""
-    pending, stored = lg.loaded_boxscores, store.read(table)
-    if stored is not None:
-        pending = pending.join(stored.select("game_id"), "game_id", "left_anti")
-    return store.insert(table, boxscores.stat_lines(lg.feeds.boxscore_feed, pending, table), ["game_id"])
+    """Flattens one category of the box scores that are not loaded yet.
+
+    `<table>_responses` says which response each game's rows come from. A game loaded from a later response than
+    the feed now has is loaded again, so the table does not depend on the order in which responses arrive.
+    """
+    pending = boxscores.not_yet_loaded(lg.loaded_boxscores, store.read(f"{table}_responses"))
+    rows = store.replace_groups(table, boxscores.stat_lines(lg.feeds.boxscore_feed, pending, table),
+                                pending.select("game_id"))
+    # Written last: a run that breaks off before this loads the same games again.
+    store.upsert(f"{table}_responses", pending, ["game_id"])
+    return rows
+
+
+def save_offensive_stats(lg: League, store: TableStore) -> DataFrame:
+    """Brings the wide offensive table with actual fantasy points up to date."""
+    return store.sync("offensive_player_stats", lg.offensive_player_stats)
 
 
 def load_statuses(lg: League, store: TableStore) -> DataFrame:
     """Replaces the statuses of all loaded games; only then do the games count as loaded."""
-    games = lg.loaded_boxscores.select("game_id")
-    statuses = store.replace_groups("game_player_status", lg.game_player_status, games)
-    store.insert("loaded_games", games, ["game_id"])
+    statuses = store.replace_groups("game_player_status", lg.game_player_status, lg.loaded_boxscores.select("game_id"))
+    store.upsert("loaded_games", lg.loaded_boxscores, ["game_id"])
     return statuses
 
 
