@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +55,30 @@ def player_name_key(name: Column | str) -> Column:
     return F.replace(F.lower(col), F.lit("."), F.lit(""))
 
 
+@cache
+def _base_letters() -> tuple[str, str]:
+    """Letters with marks and the letters below them, by canonical decomposition.
+
+    Composed Hangul syllables stay as they are: they consist of several letters.
+    """
+    accented, plain = [], []
+    for c in map(chr, range(128, sys.maxunicode + 1)):
+        if unicodedata.decomposition(c)[:1] not in ("", "<"):
+            letters = [x for x in unicodedata.normalize("NFD", c) if unicodedata.category(x)[0] in "LN"]
+            if len(letters) == 1:
+                accented.append(c)
+                plain.append(letters[0])
+    return "".join(accented), "".join(plain)
+
+
+def plain_name(name: Column | str) -> Column:
+    """A name without accents, punctuation and surplus white space, in lower case."""
+    col = F.col(name) if isinstance(name, str) else name
+    letters = F.lower(F.translate(col, *_base_letters()))
+    kept = F.regexp_replace(letters, r"[^\p{L}\p{Nd}\p{IsWhite_Space}]", "")
+    return F.trim(F.regexp_replace(kept, r"\p{IsWhite_Space}+", " "))
+
+
 def team_code_key(code: Column | str) -> Column:
     col = F.col(code) if isinstance(code, str) else code
     return F.upper(col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import defense_name_key, full_name, player_name_key, team_code_key
+from gridcast.functions.columns import defense_name_key, full_name, plain_name, player_name_key, team_code_key
 from gridcast.operators.ingest import FINAL
 
 SALARY_ROW = ["sheet_id", "league_code", "name", "team", "position", "salary", "game_date"]
@@ -42,6 +42,47 @@ def match_player_salaries(salaries: DataFrame, projected: DataFrame, leagues: Da
             .select(*SALARY_ROW, "player_id", "game_id", "proj_points"))
 
 
+MATCH_LEVELS = ("exact", "relaxed", "initial")
+
+
+def reconcile_names(salaries: DataFrame, players: DataFrame, teams: DataFrame, leagues: DataFrame,
+                    dst_position: str = "DST") -> DataFrame:
+    """Finds the player behind every listed name among the current players of the team and league.
+
+    Three comparisons are tried in turn, and the first that finds anyone counts: `exact` by the name key of
+    `match_player_salaries`; `relaxed` by plain names, without accents and punctuation; `initial` like that, with only
+    the first letter of the player's first name. `candidates` says how many players were found; `player_id` is set
+    if it is exactly one. A name that no comparison finds is listed as `none`.
+
+    All comparisons are one join: every name and player brings a key for each level.
+    """
+    def keyed(rows: DataFrame, *keys: F.Column) -> DataFrame:
+        levels = F.array(*[F.struct(F.lit(n).alias("level"), key.alias("key")) for n, key in enumerate(keys)])
+        return rows.select(*rows.columns, F.inline(levels)).where("key != ''")
+
+    names = (salaries.where(F.col("position") != dst_position).groupBy("league_code", "team", "name")
+             .agg(F.count_distinct("sheet_id").alias("sheets")))
+    plain = plain_name("name")
+    listed = keyed(names.withColumn("code", team_code_key("team")), player_name_key("name"), plain, plain)
+    found = (players.where("first_name is not null and last_name is not null")
+             .join(teams.select(F.col("team_id").alias("current_team_id"), "league_id", F.col("abbreviation").alias("code")),
+                   "current_team_id").join(leagues.select("league_id", "league_code"), "league_id")
+             .select("league_code", "code", "player_id", "first_name", "last_name"))
+    full = full_name("first_name", "last_name")
+    initial = F.trim(F.concat(F.substring(plain_name("first_name"), 1, 1), F.lit(" "), plain_name("last_name")))
+    candidates = keyed(found, player_name_key(full), plain_name(full), initial).drop("first_name", "last_name")
+    best = (listed.join(candidates, ["league_code", "code", "level", "key"])
+            .groupBy("league_code", "team", "name", "level")
+            .agg(F.count_distinct("player_id").alias("candidates"), F.min("player_id").alias("player_id"))
+            .groupBy("league_code", "team", "name")
+            .agg(F.min(F.struct("level", "candidates", "player_id")).alias("best")))
+    level = F.get(F.array(*map(F.lit, MATCH_LEVELS)), F.col("best.level"))
+    return (names.join(best, ["league_code", "team", "name"], "left")
+            .select("league_code", "team", "name", "sheets", F.coalesce(level, F.lit("none")).alias("match_level"),
+                    F.coalesce("best.candidates", F.lit(0)).cast("long").alias("candidates"),
+                    F.when(F.col("best.candidates") == 1, F.col("best.player_id")).alias("player_id")))
+
+
 def match_defense_salaries(salaries: DataFrame, teams: DataFrame, leagues: DataFrame,
                            scored_defenses: DataFrame) -> DataFrame:
     """Salary rows paired with team defenses by trimmed nickname and league; every projection."""

@@ -330,6 +330,12 @@ def match_defense_salaries(spark: SparkSession, folder: str) -> DataFrame:
     return _league(spark, folder).defense_salary_pairs.drop("league_code")
 
 
+def reconcile_salary_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The player behind every name on the salary sheets, also where its spelling differs."""
+    lg = _league(spark, folder)
+    return salaries_ops.reconcile_names(lg.salaries, lg.players, lg.teams, lg.leagues)
+
+
 def date_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Salary rows with dates filled from matched upcoming games, and a rejected flag."""
     return upkeep.save_salary_dates(*_with_store(spark, folder)).select(
