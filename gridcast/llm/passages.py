@@ -162,6 +162,17 @@ def _whole_repeats(data: np.ndarray, docs: np.ndarray, first: np.ndarray, length
 _NUMBERS = ("doc_id", "digest", "begin", "starts", "mark")
 
 
+def _joined(known: np.ndarray, text: np.ndarray, first: np.ndarray, end: np.ndarray, marks: np.ndarray) -> tuple:
+    """(text, first, end, mark, known) with neighbouring pieces known to repeat as one, however many there are."""
+    order = np.flatnonzero(known)
+    order = order[np.argsort(first[order])]
+    opens = np.flatnonzero(np.r_[True, (first[order][1:] != end[order][:-1]) | (text[order][1:] != text[order][:-1])][:len(order)])
+    closes = np.r_[opens[1:], len(order)][:len(opens)] - 1
+    begin, last, fresh = order[opens], order[closes], ~known
+    return (np.r_[text[fresh], text[begin]], np.r_[first[fresh], first[begin]], np.r_[end[fresh], end[last]],
+            np.r_[marks[fresh], marks[begin]], np.arange(fresh.sum() + len(begin)) >= fresh.sum())
+
+
 def _deal(shards: int, crowded: np.ndarray, shared: Broadcast):
     """Cuts texts into pieces and packs those of each shard; pieces known to repeat become runs at once."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +183,10 @@ def _deal(shards: int, crowded: np.ndarray, shared: Broadcast):
                 text, first, end, marks = (column[shared.value.may_hold(found[3])] for column in found)
                 if not len(text):
                     continue
+                known = _whole_repeats(data, ids[start + text], first, end - first + PASSAGE - 1, marks)
+                text, first, end, marks, known = _joined(known, text, first, end, marks)
                 docs, digest, at = ids[start + text], digests[start + text], first - offsets[text]
                 length = end - first + PASSAGE - 1
-                known = _whole_repeats(data, docs, first, length, marks)
                 # Runs already known pass through any shard.
                 shard = (marks % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((known, shard))
