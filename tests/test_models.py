@@ -81,5 +81,5 @@ def test_searched_settings_reach_the_models(spark):
     assert found.count() == 4 and found.where("chosen").count() == 2
     settings = models.chosen_settings(found)
     assert settings == (("y", 3, 2, 0.1, 0.001),)
-    trees, lasso = models.target_models(replace(spec, tuned=settings))
+    trees, lasso = models.target_models(replace(spec, tuned=settings), {"y": 7.0})
     assert (trees.getMaxIter(), trees.getMaxDepth(), lasso.getRegParam()) == (3, 2, 0.001)
