@@ -52,7 +52,7 @@ def _payload() -> Column:
 
 
 def _digest() -> Column:
-    return F.sha1(_payload())
+    return F.unhex(F.sha1(_payload()))
 
 
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
@@ -83,6 +83,7 @@ def write_warc(pages: DataFrame, least_bytes: int = 0, file_bytes: int = FILE_BY
         system.create_dir(path, recursive=True)
         done: list[tuple[str, int, int]] = []
         out, name, temporary, records, size = None, "", "", 0, 0
+        marked, target = None, None
 
         def close() -> None:
             out.close()
@@ -90,8 +91,12 @@ def write_warc(pages: DataFrame, least_bytes: int = 0, file_bytes: int = FILE_BY
             done.append((f"{folder}/{name}", records, size))
 
         for batch in batches:
-            for row in zip(*(batch.column(i) for i in range(4)), strict=True):
-                page_id, url, html, refers_to = (x.as_py() for x in row)
+            for row in zip(*batch.columns, strict=True):
+                page_id, digest, refers_to, url, html = (x.as_py() for x in row)
+                if refers_to is not None:
+                    marked, target = (page_id, digest), refers_to
+                    continue
+                refers_to = target if marked == (page_id, digest) else None
                 if out is None:
                     name = f"pages-{part:06d}-{len(done):05d}.warc.gz"
                     temporary = temporary_name(path, name)
@@ -114,8 +119,11 @@ def write_warc(pages: DataFrame, least_bytes: int = 0, file_bytes: int = FILE_BY
                                                       strict=True)))
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    ordered = rows.withColumn("digest", _digest()).join(revisits(rows, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to") \
-        .repartitionByRange("page_id").sortWithinPartitions("page_id", "url", F.xxhash64("html"))
+    # Marks of revisits are sorted in before their pages, so the pages' payloads are shuffled only once.
+    place = ["page_id", "digest"]
+    records = rows.select("page_id", _digest().alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", "html")
+    ordered = records.unionByName(revisits(rows, least_bytes), allowMissingColumns=True) \
+        .repartitionByRange(*place).sortWithinPartitions(*place, F.col("refers_to").asc_nulls_last(), "url")
     return stored(ordered.mapInArrow(write, "file string, records long, bytes long"), "warc-manifest")
 
 
