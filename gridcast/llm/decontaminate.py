@@ -20,19 +20,20 @@ def with_words(rows: DataFrame, text: str) -> DataFrame:
 def _shingles(make: str) -> Column:
     """`make` of each run of five words; a text of fewer words is one run, and an empty text has none.
 
-    `make` is a SQL expression over the array `run`'s words w0 to w4, where missing words are null.
+    `make` is the start of a SQL call that the words are added to; missing words are null.
     """
     words = [f"try_element_at(words, i + {j + 1})" for j in range(SHINGLE_WORDS)]
     last = f"greatest(size(words) - {SHINGLE_WORDS}, 0)"
-    return F.expr(f"if(size(words) = 0, array(), transform(sequence(0, {last}), i -> {make}({', '.join(words)})))")
+    return F.expr(f"if(size(words) = 0, array(), transform(sequence(0, {last}), i -> {make}{', '.join(words)})))")
 
 
 def hashed_shingles() -> Column:
-    return _shingles("xxhash64")
+    return _shingles("xxhash64(")
 
 
 def exact_shingles() -> Column:
-    return F.array_distinct(_shingles("array"))
+    """The distinct runs as strings, which Spark compares through hash sets. Words hold no blanks, so runs stay apart."""
+    return F.array_distinct(_shingles("concat_ws(' ', "))
 
 
 def item_sketches(items: DataFrame) -> DataFrame:
