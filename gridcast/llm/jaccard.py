@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
+from gridcast.llm.id_filter import may_be_among
 from gridcast.llm.tables import stored
 from gridcast.llm.text import mix64, shingle_sets, text_slices
 
@@ -167,8 +168,10 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     shared = entries.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("sets")) \
         .where("sets > 1").drop("sets")
     entries = stored(entries.join(shared, "key"), "tile-entries")
-    known = entries.groupBy("id").agg(F.min("first").alias("first"))
-    shingles = stored(rows.join(known.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    known = stored(entries.groupBy("id").agg(F.min("first").alias("first")), "tiled-sets")
+    tiled = known.select(F.col("id").alias("doc_id"))
+    # Only the texts that may be needed are shuffled.
+    shingles = stored(rows.where(may_be_among(tiled, "doc_id")).join(tiled, "doc_id", "left_semi")
                       .mapInArrow(_shingles, "id long, n long, bits binary, hashes binary"), "shingles")
 
     nearest = known.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
