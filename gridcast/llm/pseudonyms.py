@@ -10,7 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,21 @@ MONTHS = ("January", "February", "March", "April", "May", "June", "July", "Augus
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "".join(map(chr, range(0xDF, 0x100))).replace("÷", ""), "".join(map(chr, range(0xC0, 0xDF))).replace("×", ""))
 _PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
+NAME_PIECE = 64     # an e-mail name has at most 64 characters
+
+
+@lru_cache(maxsize=None)
+def _neighbours(block: int, category: str) -> str:
+    """The characters of one category among 128 code points; each script fills blocks of its own."""
+    return "".join(c for c in map(chr, range(block << 7, (block + 1) << 7)) if unicodedata.category(c) == category)
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    """The alphabet of a letter or digit of any script, and its index there."""
+    if c in _PLACE or not c.isalnum():
+        return _PLACE.get(c)
+    alphabet = _neighbours(ord(c) >> 7, unicodedata.category(c))
+    return alphabet, alphabet.index(c)
 
 
 class Permutation:
@@ -64,7 +82,7 @@ class Permutation:
 
     def characters(self, value: str, tweak: str, first: int = 0) -> str:
         """Permutes all letters and digits from index `first` on, each within its alphabet; the rest stays."""
-        places = [(i, *_PLACE[c]) for i, c in enumerate(value) if i >= first and c in _PLACE]
+        places = [(i, *place) for i, c in enumerate(value) if i >= first and (place := _place(c))]
         x, n = 0, 1
         for _, alphabet, digit in places:
             x, n = x * len(alphabet) + digit, n * len(alphabet)
@@ -124,10 +142,6 @@ def _country_iban(found: re.Match, p: Permutation) -> str:
     return _iban(found, p) if len(found[0].replace(" ", "")) == IBAN_LENGTHS.get(found[0][:2]) else found[0]
 
 
-def _email(found: re.Match, p: Permutation) -> str:
-    return p.characters(found[1], "email") + found[2]
-
-
 def _phone(found: re.Match, p: Permutation) -> str:
     """Keeps the country code; a number has 7 to 15 digits in all."""
     digits = sum(c.isdigit() for c in found[0])
@@ -194,42 +208,114 @@ def _named_date(found: re.Match, p: Permutation) -> str:
     return f"{new.day} {name} {new.year}" if day_first else f"{name} {new.day}, {new.year}"
 
 
+Finding = tuple[int, int, str]      # start, end and pseudonym of a value
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+# Cards in one piece or in the usual groups that do not begin like a year.
+_CARD = re.compile(r"(?<![\w+])(?:(?!19|20)\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|(?<!\d[.-])\d{13,19})(?!\w)")
+
+
+def _emails(text: str, p: Permutation) -> list[Finding]:
+    """Names are read backwards from the at sign, so long runs of letters without one cost nothing."""
+    out: list[Finding] = []
+    for found in _DOMAIN.finditer(text):
+        start, least = found.start(), out[-1][1] if out else 0
+        while start > least and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+            start -= 1
+        name = text[start:found.start()]
+        new = "".join(p.characters(name[i:i + NAME_PIECE], "email") for i in range(0, len(name), NAME_PIECE))
+        if new != name:
+            out.append((start, found.end(), new + found[0]))
+    return out
+
+
+def _cards(text: str, p: Permutation) -> list[Finding]:
+    """Cards in the usual groups, also in long rows of numbers.
+
+    Where valid readings overlap, those that together have the most digits count, and then those of the large
+    issuers. Digits that only the other readings have are hidden as well, so no possible card stays readable. Only
+    readings that begin with 0 or 1, as hardly any card does, have to give way.
+    """
+    valid, at = [], 0
+    while found := _CARD.search(text, at):
+        at = found.start() + 1
+        new = _card(found, p)
+        if new != found[0]:
+            valid.append((found.start(), found.end(), new))
+    valid.sort(key=lambda v: v[1])
+    ends, best = [v[1] for v in valid], [(0, 0)]
+    before = [bisect_right(ends, v[0]) for v in valid]
+    gains = [(sum(c.isdigit() for c in v[2]), text[v[0]] in "3456" or "22" <= text[v[0]:v[0] + 2] <= "27") for v in valid]
+    for i, (digits, known) in enumerate(gains):
+        best.append(max(best[i], (best[before[i]][0] + digits, best[before[i]][1] + known)))
+    chosen, i = [], len(valid)
+    while i:
+        if best[i] == best[i - 1]:
+            i -= 1
+        else:
+            chosen.append(valid[i - 1])
+            i = before[i - 1]
+    covered = {i for a, b, _ in chosen for i in range(a, b)}
+    rest = {i for a, b, _ in valid if text[a] not in "01" for i in range(a, b) if text[i].isdigit()} - covered
+    for start in sorted(i for i in rest if i - 1 not in rest):
+        end = start + 1
+        while end in rest:
+            end += 1
+        chosen.append((start, end, p.characters(text[start:end], "digits")))
+    return sorted(chosen)
+
+
+def _values(pattern: re.Pattern, change: Callable[[re.Match, Permutation], str], text: str, p: Permutation,
+            open_ended: bool = False) -> list[Finding]:
+    """Values of one form. Where `change` refuses a match, search goes on from the next character."""
+    out, at = [], 0
+    while found := pattern.search(text, at):
+        at = found.start() + 1
+        for reading in _readings(pattern, text, found) if open_ended else (found,):
+            new = change(reading, p)
+            if new != reading[0]:
+                at = reading.end()
+                out.append((reading.start(), at, new))
+                break
+    return out
+
+
+def _readings(pattern: re.Pattern, text: str, found: re.Match) -> Iterator[re.Match]:
+    """The match and the shorter ones from its start that end with a group; longest first."""
+    yield found
+    start = found.start()
+    for end in range(found.end() - 1, start, -1):
+        if text[end - 1].isalnum() and text[end] in " .-" and (shorter := pattern.fullmatch(text, start, end)):
+            yield shorter
+
+
 _MONTH = "(" + "|".join(MONTHS) + ")"
 _IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w)"
-_CARD_GROUPS = r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
+
+
+def _form(pattern: str, change: Callable[[re.Match, Permutation], str]) -> Callable[[str, Permutation], list[Finding]]:
+    """A finder of the values that match a pattern; IBANs and phone numbers vary in length."""
+    return partial(_values, re.compile(pattern), change, open_ended=change in (_iban, _country_iban, _phone))
+
+
 # Forms that tell where a value ends come before those that could run on into the next number.
-KINDS: tuple[tuple[str, str, Callable[[re.Match, Permutation], str]], ...] = (
-    ("email", r"([\w.%+-]+)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _email),
-    ("iban", _IBAN, _country_iban),
-    ("iban", _IBAN, _iban),
-    ("date", r"(?<![\w.-])(\d{4})([-/.])(\d\d)\2(\d\d)(?![\w-])", _iso_date),
-    ("date", r"(?<![\w.-])(\d\d?)([-/.])(\d\d?)\2((?:19|20)\d\d)(?![\w-])", _short_date),
-    ("date", rf"(?<!\w)(?:(\d\d?) {_MONTH} (\d{{4}})|{_MONTH} (\d\d?), (\d{{4}}))(?!\w)", _named_date),
-    ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
-    ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
-    *(("phone", rf"(\+(?<![\w+]\+)(?:{codes}))(?:[ .-]?\(?\d\)?){{{n}}}(?!\w)", _phone) for n, codes in PHONE_CODES.items()),
-    ("phone", r"(?<![\w+])(?<!\d[.-])(?:(\+\d{1,3})[ .-]?\(\d{3}\) ?\d{3}[ .-]\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
-              r"|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|[.-]\d)", _phone),
-    # Cards in one piece or in the usual groups: first those of the large issuers, then all that do not begin like a year.
-    ("card", rf"(?<![\w+])(?<!\d[.-])(?:(?=[3-6]|2[2-7]){_CARD_GROUPS}|\d{{13,19}})(?!\w)", _card),
-    ("card", rf"(?<![\w+])(?!19|20){_CARD_GROUPS}(?!\w)", _card),
+FORMS: tuple[Callable[[str, Permutation], list[Finding]], ...] = (
+    _emails,
+    _form(_IBAN, _country_iban),
+    _form(_IBAN, _iban),
+    _form(r"(?<![\w.-])(\d{4})([-/.])(\d\d)\2(\d\d)(?![\w-])", _iso_date),
+    _form(r"(?<![\w.-])(\d\d?)([-/.])(\d\d?)\2((?:19|20)\d\d)(?![\w-])", _short_date),
+    _form(rf"(?<!\w)(?:(\d\d?) {_MONTH} (\d{{4}})|{_MONTH} (\d\d?), (\d{{4}}))(?!\w)", _named_date),
+    _form(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
+    _form(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
+    *(_form(rf"(\+(?<![\w+]\+)(?:{codes}))(?:[ .-]?\(?\d\)?){{{n}}}(?!\w)", _phone) for n, codes in PHONE_CODES.items()),
+    _form(r"(?<![\w+])(?<!\d[.-])(?:(\+\d{1,3})[ .-]?\(\d{3}\) ?\d{3}[ .-]\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+          r"|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|[.-]\d)", _phone),
+    _cards,
     # In other groups only when no further number follows or precedes: long rows of numbers always hold some valid digits.
-    ("card", r"(?<![\w+])(?<!\d[ -])\d(?:[ -]?\d){12,18}(?!\w|[ -]\d)", _card),
-    ("phone", r"(?<![\w+])(?:(\+\d{1,3})[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
-              r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", _phone),
+    _form(r"(?<![\w+])(?<!\d[ -])\d(?:[ -]?\d){12,18}(?!\w|[ -]\d)", _card),
+    _form(r"(?<![\w+])(?:(\+\d{1,3})[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+          r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", _phone),
 )
-_PATTERNS = tuple((name, re.compile(pattern), change) for name, pattern, change in KINDS)
-_OPEN_ENDED = {"iban", "phone"}
-
-
-def _readings(name: str, pattern: re.Pattern, text: str, found: re.Match) -> Iterator[re.Match]:
-    """The match and, for kinds of varying length, the shorter ones from its start that end with a group; longest first."""
-    yield found
-    if name in _OPEN_ENDED:
-        start = found.start()
-        for end in range(found.end() - 1, start, -1):
-            if text[end - 1].isalnum() and text[end] in " .-" and (shorter := pattern.fullmatch(text, start, end)):
-                yield shorter
 
 
 def pseudonymized(text: str, permutation: Permutation) -> tuple[str, int]:
@@ -237,23 +323,14 @@ def pseudonymized(text: str, permutation: Permutation) -> tuple[str, int]:
 
     Replaced values are blanked out for the kinds that follow, so a value next to them is read on its own.
     """
-    taken: list[tuple[int, int, str]] = []
+    taken: list[Finding] = []
     rest = text
-    for name, pattern, change in _PATTERNS:
-        if name == "email" and "@" not in text:
-            continue
-        at, known = 0, len(taken)
-        while found := pattern.search(rest, at):
-            at = found.start() + 1
-            for reading in _readings(name, pattern, rest, found):
-                new = change(reading, permutation)
-                if new != reading[0]:
-                    at = reading.end()
-                    taken.append((reading.start(), at, new))
-                    break
-        if len(taken) > known:
+    for values in FORMS:
+        found = values(rest, permutation)
+        taken += found
+        if found:
             pieces, at = [], 0
-            for a, b, _ in taken[known:]:
+            for a, b, _ in found:
                 pieces += (rest[at:a], "\0" * (b - a))
                 at = b
             rest = "".join([*pieces, rest[at:]])

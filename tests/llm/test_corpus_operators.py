@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import (components, decontaminate, id_coder, jaccard, knn, packing, pseudonyms, quality, sharding,
+from gridcast.llm import (components, decontaminate, id_coder, id_filter, jaccard, knn, packing, pseudonyms, quality, sharding,
                           token_files, toxicity, warc)
 from gridcast.llm.text import TokenEncoder
 
@@ -118,6 +119,23 @@ def test_contaminated_equals_brute_force(spark, make_docs):
     assert decontaminate.contaminated(make_docs([]), empty).count() == 0
 
 
+def test_contaminated_takes_a_very_long_text(spark, make_docs):
+    item = prose(11, 30)
+    text = " ".join([prose(31, 100_000), item, prose(32, 100_000)])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    started = time.monotonic()
+    assert [r.doc_id for r in decontaminate.contaminated(make_docs([(1, text), (2, prose(33, 50))]), items).collect()] == [1]
+    assert time.monotonic() - started < 60
+
+
+def test_id_filter_finds_every_id(spark):
+    ids = spark.range(0, 40_000, 4)
+    others = spark.range(40_000).withColumn("hit", id_filter.may_be_among(ids, "id"))
+    found = {r.known: r.n for r in others.where("hit").groupBy((F.col("id") % 4 == 0).alias("known")).agg(F.count("*").alias("n")).collect()}
+    assert found[True] == 10_000 and found.get(False, 0) < 1_000
+    assert spark.range(9).where(id_filter.may_be_among(ids.limit(0), "id")).count() == 0
+
+
 # --- personal values ------------------------------------------------------------------------------
 
 # Made up for these tests: no value below belongs to anybody.
@@ -148,10 +166,13 @@ def test_pseudonyms_keep_format_and_links(make_docs):
 # Made up for this test, like the values above.
 NEIGHBOURS = ["jane.doe7@mail.example.com", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "1987-03-12", "12.03.1987",
               "12 March 1987", "March 12, 1987", "10.1.2.3", "219-09-9999", "4111 1111 1111 1111", "5500-0000-0000-0004",
-              "4111111111111111", "3782 822463 10005", "+1 (826) 555-4081", "+44 20 7946 0958",
+              "4111111111111111", "9777 9464 2700 4854", "3782 822463 10005", "+1 (826) 555-4081", "+44 20 7946 0958",
               "+12125550123", "(212) 555-0123", "212-555-0123"]
 PLAIN = ["7", "42", "365", "2024", "90210", "1234567", "4111 1111 1111 1112"]
 
+# The last two groups of the card and the first two of the number are a valid card, too.
+AMBIGUOUS = {("9777 9464 2700 4854", " ", "4111 1111 1111 1112")}
+
 
 def test_values_next_to_each_other_are_read_one_by_one():
     key = pseudonyms.Permutation(b"test")
@@ -161,10 +182,39 @@ def test_values_next_to_each_other_are_read_one_by_one():
         if a in PLAIN and b in PLAIN:
             continue
         for between in (" ", ", ", "\n"):
+            if (a, between, b) in AMBIGUOUS:
+                new = pseudonyms.pseudonymized(a + between + b, key)[0]
+                assert not set(new.split()) & set("9777 9464 2700 4854".split())
+                continue
             expected = alone[a][0] + between + alone[b][0], alone[a][1] + alone[b][1]
             assert pseudonyms.pseudonymized(a + between + b, key) == expected, (a, b)
 
 
+def test_no_possible_card_stays_readable():
+    key = pseudonyms.Permutation(b"test")
+    # Made up: `first` makes a second valid card of the first three groups.
+    first = next(n for n in range(4000, 5000) if pseudonyms.luhn_digit(f"{n}41111111111") == "1")
+    new, count = pseudonyms.pseudonymized(f"{first} 4111 1111 1111 1111", key)
+    assert count == 2 and not any(a == b for a, b in zip(new.split(), (str(first), "4111", "1111", "1111", "1111"), strict=True))
+
+
+def test_mail_names_of_any_script_are_replaced():
+    key = pseudonyms.Permutation(b"test")
+    for name in ("иван.петров", "γιώργος7", "jörg", "x" * 200, "李小龙"):
+        new, count = pseudonyms.pseudonymized(f"to {name}@mail.example.com.", key)
+        hidden = new.removeprefix("to ").removesuffix("@mail.example.com.")
+        assert count == 1 and len(hidden) == len(name) and not any(a == b for a, b in zip(hidden.split("."), name.split("."), strict=True))
+
+
+def test_personal_values_of_very_long_texts():
+    key = pseudonyms.Permutation(b"test")
+    started = time.monotonic()
+    for filler in ("x" * 1_000_000, "x@" * 500_000, "4111 1112 " * 100_000, "7" * 1_000_000, "1.2." * 250_000):
+        new, count = pseudonyms.pseudonymized(f"{filler} jane.doe7@mail.example.com", key)
+        assert count and "jane.doe7" not in new
+    assert time.monotonic() - started < 60
+
+
 def test_rows_of_numbers_stay():
     for row in (" ".join(map(str, range(1900, 2100))), " ".join(map(str, range(10, 99))), "1 2 3 " * 40):
         assert pseudonyms.pseudonymized(row, pseudonyms.Permutation(b"test")) == (row, 0)
