@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.decontaminate import contaminated
+from gridcast.llm.id_filter import may_be_among
 from gridcast.llm.jaccard import similar_documents
 from gridcast.llm.labelled import MissingClass
 from gridcast.llm.packing import pack_documents
@@ -33,6 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity_scores(docs, model, score_name=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
+def without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not among `ids`. Only rows that may be among them are shuffled for the join."""
+    possible = may_be_among(ids, key)
+    return docs.where(~possible).union(docs.where(possible).join(ids, key, "left_anti").select(*docs.columns))
+
+
 def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents and the name of a column that tells all rows with an id apart.
 
@@ -52,9 +59,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     rows, row = with_row_ids(docs)
     if row == "doc_id":
-        groups = stored(similar_documents(docs), "document-groups")
-        repeated = groups.where("component_id < doc_id").select("doc_id")
-        return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+        repeated = stored(similar_documents(docs).where("component_id < doc_id").select("doc_id"), "repeated-documents")
+        return without(docs, repeated, "doc_id")
     named = rows.where("doc_id is not null")
     groups = similar_documents(named, key=row).select(F.col("doc_id").alias(row), "component_id")
     groups = stored(groups.join(named.select(row, "doc_id"), row), "document-groups")
@@ -70,7 +76,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     named = rows.where("doc_id is not null").select(F.col(row).alias("doc_id"), "text")
     found = stored(contaminated(named, spark.read.parquet(f"{folder}/benchmark.parquet"))
                    .select(F.col("doc_id").alias(row)).distinct(), "leaking-documents")
-    return rows.join(found, row, "left_anti").select(*docs.columns)
+    return without(rows, found, row).select(*docs.columns)
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
