@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from gridcast.rules import LOOKBACK_GAMES
 
+RECEIVERS = ("WR", "SB")
+
 
 def lookback_slots(team_games: DataFrame, activity: DataFrame, n: int = LOOKBACK_GAMES) -> DataFrame:
     """Maps each distinct (team_id, game_id) of `activity` to the team games looking back at it.
@@ -39,3 +41,21 @@ def lookback_slots(team_games: DataFrame, activity: DataFrame, n: int = LOOKBACK
                        F.explode(F.sequence(F.col("_at_or_before"),
                                             F.col("_at_or_before") + (n - 1))).alias("_pos")))
     return windows.join(positions, ["team_id", "_pos"]).select("team_id", "game_id", "target_game_id")
+
+
+def receiver_depth(team_games: DataFrame, targets: DataFrame, receiving: DataFrame, players: DataFrame,
+                   n: int = LOOKBACK_GAMES) -> DataFrame:
+    """Ranks the receivers of each team game in `targets` by their receiving yards in its lookback window.
+
+    Returns game_id, team_id, player_id, yards and depth (1 for most yards; ties to the smaller player id).
+    """
+    receivers = players.filter(F.col("position_abbreviation").isin(*RECEIVERS)).select("player_id")
+    rows = (receiving.select("game_id", "team_id", "player_id", "receive_yards")
+            .join(receivers, "player_id", "left_semi")
+            .join(lookback_slots(team_games, receiving, n), ["team_id", "game_id"])
+            .join(targets.select(F.col("game_id").alias("target_game_id"), "team_id"),
+                  ["target_game_id", "team_id"], "left_semi"))
+    yards = (rows.groupBy(F.col("target_game_id").alias("game_id"), "team_id", "player_id")
+             .agg(F.sum(F.coalesce(F.col("receive_yards"), F.lit(0))).cast("bigint").alias("yards")))
+    order = Window.partitionBy("game_id", "team_id").orderBy(F.desc("yards"), "player_id")
+    return yards.withColumn("depth", F.row_number().over(order))

@@ -9,31 +9,31 @@ from gridcast.functions.scoring import allowed_tier, points_allowed, projected_p
 from gridcast.operators.ingest import FINAL
 from gridcast.operators.lookback import lookback_slots
 from gridcast.operators.stats import team_sacks
-from gridcast.rules import DEFENSE_TARGETS, PLAYER_TARGETS, POINTS_ALLOWED_TOUCHDOWNS
+from gridcast.rules import DEFENSE_TARGETS, LOOKBACK_GAMES, PLAYER_TARGETS, POINTS_ALLOWED_TOUCHDOWNS
 
 
 def lookback_means(team_games: DataFrame, rows: DataFrame, targets: tuple[str, ...],
-                   by_player: bool = True) -> DataFrame:
-    """Means of `targets` over each team game's lookback window.
+                   by_player: bool = True, n: int = LOOKBACK_GAMES) -> DataFrame:
+    """Means of `targets` over each team game's lookback window of `n` games.
 
     `rows` has (game_id, team_id[, player_id], targets...). The result has one row per target
     team game (and player) with at least one row in its window.
     """
     keys = ["team_id", "player_id"] if by_player else ["team_id"]
-    slots = lookback_slots(team_games, rows)
+    slots = lookback_slots(team_games, rows, n)
     return (rows.join(slots, ["team_id", "game_id"])
             .groupBy(F.col("target_game_id").alias("game_id"), *keys)
             .agg(*[F.avg(t).alias(t) for t in targets]))
 
 
 def naive_player_projections(team_games: DataFrame, upcoming_team_games: DataFrame, offense: DataFrame,
-                             projected_status: DataFrame) -> DataFrame:
+                             projected_status: DataFrame, n: int = LOOKBACK_GAMES) -> DataFrame:
     """Per upcoming team game and recent player: lookback means of the 12 scoring targets.
 
     Players projected inactive are left out; players without a projected status stay.
     """
     means = lookback_means(team_games, offense.select("game_id", "team_id", "player_id", *PLAYER_TARGETS),
-                           PLAYER_TARGETS)
+                           PLAYER_TARGETS, n=n)
     inactive = projected_status.filter(F.col("is_inactive")).select("game_id", "team_id", "player_id")
     return (means.join(upcoming_team_games.select("game_id", "team_id"), ["game_id", "team_id"], "left_semi")
             .join(inactive, ["game_id", "team_id", "player_id"], "left_anti")
@@ -48,10 +48,10 @@ def defense_game_values(allowed: DataFrame, defenders: DataFrame) -> DataFrame:
 
 
 def naive_defense_projections(team_games: DataFrame, upcoming_team_games: DataFrame, allowed: DataFrame,
-                              defenders: DataFrame) -> DataFrame:
+                              defenders: DataFrame, n: int = LOOKBACK_GAMES) -> DataFrame:
     """Per upcoming team game: lookback means of sacks, interceptions and touchdowns allowed."""
     means = lookback_means(team_games, defense_game_values(allowed, defenders), DEFENSE_TARGETS,
-                           by_player=False)
+                           by_player=False, n=n)
     return (means.join(upcoming_team_games.select("game_id", "team_id"), ["game_id", "team_id"], "left_semi")
             .select("game_id", "team_id", *DEFENSE_TARGETS))
 
@@ -76,14 +76,15 @@ def score_defense_projections(projections: DataFrame) -> DataFrame:
     return projections.select("*", (base + tier).cast("decimal(18,6)").alias("proj_points"))
 
 
-def backtest_lookback_means(team_games: DataFrame, offense: DataFrame, games: DataFrame) -> DataFrame:
+def backtest_lookback_means(team_games: DataFrame, offense: DataFrame, games: DataFrame,
+                            n: int = LOOKBACK_GAMES) -> DataFrame:
     """Bias and mean absolute error of lookback-mean projections of past games, per league.
 
     Every past player-game with history in its window is projected from that window only;
     nulls count as 0 and bonuses apply above (not at) the thresholds.
     """
     targets = offense.select("game_id", "team_id", "player_id", *PLAYER_TARGETS)
-    means = lookback_means(team_games, targets, PLAYER_TARGETS)
+    means = lookback_means(team_games, targets, PLAYER_TARGETS, n=n)
     projected = means.select("game_id", "team_id", "player_id",
                              projected_points(with_bonus=True, inclusive=False, null_as_zero=True, stored=False)
                              .alias("projected"))

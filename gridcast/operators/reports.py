@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.scoring import POINTS
 from gridcast.operators.ingest import FINAL
-from gridcast.operators.lookback import lookback_slots
 
 ALLOWED_AVERAGED = ("pass_net_yards", "rush_net_yards", "receive_yards", "pass_touchdowns",
                     "rush_touchdowns", "receive_touchdowns")
@@ -167,22 +166,6 @@ def unloaded_final_games(pending: DataFrame, games: DataFrame, boxscore_feed: Da
         F.coalesce(F.sum("_empty"), F.lit(0)).cast("bigint").alias("empty_responses"))
 
 
-def receiver_depth_chart(team_games: DataFrame, upcoming_team_games: DataFrame, receiving: DataFrame,
-                         players: DataFrame, positions: tuple[str, ...] = ("WR", "SB")) -> DataFrame:
-    """Each team's receivers for its upcoming game, ranked by receiving yards in the lookback."""
-    slots = lookback_slots(team_games, receiving)
-    receivers = players.filter(F.col("position_abbreviation").isin(*positions)).select("player_id")
-    rows = (receiving.select("game_id", "team_id", "player_id", "receive_yards")
-            .join(receivers, "player_id", "left_semi")
-            .join(slots, ["team_id", "game_id"])
-            .join(upcoming_team_games.select(F.col("game_id").alias("target_game_id"), "team_id"),
-                  ["target_game_id", "team_id"], "left_semi"))
-    yards = (rows.groupBy(F.col("target_game_id").alias("game_id"), "team_id", "player_id")
-             .agg(F.sum(F.coalesce(F.col("receive_yards"), F.lit(0))).cast("bigint").alias("yards")))
-    order = Window.partitionBy("game_id", "team_id").orderBy(F.desc("yards"), "player_id")
-    return yards.withColumn("depth", F.row_number().over(order))
-
-
 def stat_corrections(loaded: DataFrame, corrected: DataFrame, latest: DataFrame) -> DataFrame:
     """Fantasy points that a later box score changed, added or took away.
 

@@ -133,12 +133,13 @@ def daily_update(lg: League, store: TableStore) -> DataFrame:
 def _past_projections(lg: League) -> tuple[DataFrame, DataFrame]:
     """Projections of every past team game from its lookback window, as of that game."""
     targets = lg.offensive_player_stats.select(*KEY, *PLAYER_TARGETS)
-    player_means = projections.lookback_means(lg.team_games, targets, PLAYER_TARGETS)
+    player_means = projections.lookback_means(lg.team_games, targets, PLAYER_TARGETS, n=lg.lookback)
     finals = lg.games.filter(F.col("event_status") == FINAL).select("game_id")
     players = (player_means.join(finals, "game_id", "left_semi")
                .select(*KEY, projected_points(with_bonus=True, null_as_zero=True).alias("proj_points")))
     values = projections.defense_game_values(lg.defensive_team_stats, lg.stat_table("defensive_player_stats"))
-    defense_means = projections.lookback_means(lg.team_games, values, DEFENSE_TARGETS, by_player=False)
+    defense_means = projections.lookback_means(lg.team_games, values, DEFENSE_TARGETS, by_player=False,
+                                               n=lg.lookback)
     defenses = projections.score_defense_projections(defense_means.join(finals, "game_id", "left_semi"))
     return players, defenses
 

@@ -252,13 +252,13 @@ class League:
     @cached_property
     def naive_player_projections(self) -> DataFrame:
         return projections.naive_player_projections(self.team_games, self.upcoming_team_games,
-                                                    self.offensive_player_stats, self.projected_statuses)
+                                                    self.offensive_player_stats, self.projected_statuses, self.lookback)
 
     @cached_property
     def naive_defense_projections(self) -> DataFrame:
         return projections.naive_defense_projections(self.team_games, self.upcoming_team_games,
                                                      self.defensive_team_stats,
-                                                     self.stat_table("defensive_player_stats"))
+                                                     self.stat_table("defensive_player_stats"), self.lookback)
 
     @cached_property
     def player_projections(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import features, ingest, projections, quality, reports
 from gridcast.operators import salaries as salaries_ops
+from gridcast.operators.lookback import receiver_depth
 from gridcast.operators.stats import KEY
 from gridcast.plans import jobs, modeling, upkeep
 from gridcast.plans.league import League
@@ -235,8 +236,7 @@ def starter_rates(spark: SparkSession, folder: str) -> DataFrame:
 def receiver_depth_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's receivers for its upcoming game, ranked by lookback receiving yards."""
     lg = _league(spark, folder)
-    return reports.receiver_depth_chart(lg.team_games, lg.upcoming_team_games,
-                                        lg.stat_table("receiving_stats"), lg.players)
+    return receiver_depth(lg.team_games, lg.upcoming_team_games, lg.stat_table("receiving_stats"), lg.players, lg.lookback)
 
 
 def player_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +304,7 @@ def score_defense_projections(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Bias and mean absolute error of lookback-mean projections per league."""
     lg = _league(spark, folder)
-    return projections.backtest_lookback_means(lg.team_games, lg.offensive_player_stats, lg.games)
+    return projections.backtest_lookback_means(lg.team_games, lg.offensive_player_stats, lg.games, lg.lookback)
 
 
 # ---- salaries and lineups

@@ -2,10 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridcast.functions.scoring import projected_points
-from gridcast.operators import features, models
+from gridcast.operators import features, lookback, models
 from gridcast.operators.stats import KEY
 from gridcast.plans import modeling
 from gridcast.plans import queries as Q
@@ -83,3 +84,36 @@ def test_searched_settings_reach_the_models(spark):
     assert settings == (("y", 3, 2, 0.1, 0.001),)
     trees, lasso = models.target_models(replace(spec, tuned=settings), {"y": 7.0})
     assert (trees.getMaxIter(), trees.getMaxDepth(), lasso.getRegParam()) == (3, 2, 0.001)
+
+
+def test_features_are_standardized_with_the_population_deviation(spark):
+    values = [1.0, 2.0, 4.0, 9.0]
+    rows = spark.createDataFrame([(i, "a", x, 0.0) for i, x in enumerate(values)], "id long, kind string, x double, y double")
+    spec = models.ModelSpec(("id",), ("kind",), ("x",), ("y",))
+    out = {r.id: r.features[0] for r in models.fit_preparation(rows, spec).transform(rows).collect()}
+    assert np.allclose([out[i] for i in range(4)], (np.array(values) - np.mean(values)) / np.std(values))
+
+
+def test_one_long_fit_scores_as_the_short_ones(spark):
+    rows = spark.createDataFrame([(i, "a" if i % 2 else "b", float(i % 7), float(i % 7 * 2 + i % 3)) for i in range(80)],
+                                 "id long, kind string, x double, y double")
+    spec = models.ModelSpec(("id",), ("kind",), ("x",), ("y",))
+    matrix = models.fit_preparation(rows, spec).transform(rows).select("features", "y")
+
+    def scores(*trees):
+        grid = ModelGrid(max_iter=trees, max_depth=(2,), step_size=(0.3,), lasso_alphas=(0.1,), folds=2)
+        return {r["max_iter"]: r["value"] for r in models._tune_trees(matrix, "y", spec, grid)}
+    both = scores(2, 6)
+    assert both[2] < both[6] and abs(both[2] - scores(2)[2]) < 1e-9
+
+
+def test_receiver_depth_uses_earlier_games_only(spark):
+    games = spark.createDataFrame([(g, 1) for g in (1, 2, 3)], "game_id long, team_id long")
+    players = spark.createDataFrame([(7, "WR"), (8, "WR"), (9, "QB")], "player_id long, position_abbreviation string")
+    # Player 8 leads only in game 2, so its rank changes in game 3.
+    yards = spark.createDataFrame([(1, 1, 7, 50), (1, 1, 8, 10), (1, 1, 9, 99), (2, 1, 7, 0), (2, 1, 8, 90), (3, 1, 7, 900)],
+                                  "game_id long, team_id long, player_id long, receive_yards int")
+    found = {(r.game_id, r.player_id): r.depth for r in lookback.receiver_depth(games, games, yards, players).collect()}
+    assert found == {(2, 7): 1, (2, 8): 2, (3, 8): 1, (3, 7): 2}
+    last = {(r.game_id, r.player_id): r.yards for r in lookback.receiver_depth(games, games, yards, players, n=1).collect()}
+    assert last == {(2, 7): 50, (2, 8): 10, (3, 7): 0, (3, 8): 90}
