@@ -15,6 +15,11 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def known_share(labels: DataFrame, label: str, usable: Column) -> float:
+    """The share of label 1 among the usable labels; 0 if there are none."""
+    return float(labels.where(usable).agg(F.avg(label)).first()[0] or 0.0)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int) -> DataFrame:
     """(doc_id, text, label): up to `per_class` documents of each label among the usable ones.
 

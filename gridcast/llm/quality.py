@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gridcast.llm.labelled import MissingClass, fold, labelled_sample
+from gridcast.llm.labelled import MissingClass, fold, known_share, labelled_sample
 from gridcast.llm.tables import stored
 from gridcast.llm.text import text_slices, word_hashes, word_spans
 
@@ -142,13 +142,13 @@ def quality_scores(docs: DataFrame, rules: RuleEnsemble, keep: list[str]) -> Dat
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, learned from the labels of two of three folds.
 
-    Score and prediction are null if those labels do not name documents of both classes.
+    If those labels do not name documents of both classes, every score is the share of good ones among them.
     """
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     try:
         scored = quality_scores(docs, quality_rules(docs, labels, fold(3) != 1), ["doc_id"])
     except MissingClass:
-        scored = docs.select("doc_id", F.lit(None).cast("double").alias("quality"))
+        scored = docs.select("doc_id", F.lit(known_share(labels, "quality", fold(3) != 1)).alias("quality"))
     return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"))

@@ -7,7 +7,7 @@ import os
 import re
 import time
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -353,6 +353,35 @@ def labelled(spark, make_docs, spoil):
     return docs, labels
 
 
+def plain_triples(word):
+    """Weights of a word's letter triples, by trying all positions. A run of other characters counts as one."""
+    text, found = re.sub("[^a-z]+", "-", word.lower()), Counter()
+    for a, b, c in itertools.combinations(range(len(text)), 3):
+        if "-" not in text[a] + text[b] + text[c] and b - a <= 3 and c - b <= 3:
+            found[text[a] + text[b] + text[c]] += 0.5 ** (c - a - 2)
+    return found
+
+
+def test_subsequence_kernel_equals_a_plain_one():
+    words = [b"nitwit", b"ni--twit", b"blockhead", b"tiwtin", b"NitWit!", b"hn.i.t"]
+    rows, features = toxicity._features(words)
+    data, starts, ends = toxicity._word_table(words)
+    found = toxicity.word_values(data, starts, ends, features, rows)
+    plain = [plain_triples(w.decode()) for w in words]
+    # The length of a word's own vector leaves repeated triples apart, as it is summed while the text is read.
+    lengths = [sum(0.25 ** (c - a - 2) for t in [re.sub("[^a-z]+", "-", w.decode().lower())] for a, b, c in itertools.combinations(range(len(t)), 3)
+                   if "-" not in t[a] + t[b] + t[c] and b - a <= 3 and c - b <= 3) ** 0.5 for w in words]
+    expected = [[sum(x[t] * y[t] for t in x) / length / sum(v * v for v in y.values()) ** 0.5 for y in plain]
+                for x, length in zip(plain, lengths, strict=True)]
+    assert np.allclose(found, expected)
+    # Two words in a row have the value of one word with a character between its parts.
+    weights = features[:, 0][rows]
+    data, starts, ends = toxicity._word_table([b"nit", b"wit", b"nitwit"])
+    alone, joined = toxicity.joined_values(data, starts, ends, np.array([0, 0, 1]), weights)
+    one = toxicity.word_values(*toxicity._word_table([b"nit", b"nit-wit", b"nitwit"]), weights[:, None])[:, 0]
+    assert np.allclose([alone[0], joined[0], alone[2], joined[2]], [one[0], one[1], one[2], one[2]])
+
+
 def test_toxicity_finds_spelling_variants(spark, make_docs):
     insults = ["blockhead", "bl-ockhead", "blo.ckhead", "block*head", "nitwit", "nit.wit", "ni-twit"]
 
@@ -368,10 +397,11 @@ def test_toxicity_finds_spelling_variants(spark, make_docs):
     assert np.mean([(found[i] >= 0.5) == (i % 2 == 0) for i in held]) > 0.95
     assert len(found) == 604 and found[1000] == found[1001] and max(found[1000], found[1002]) < 0.5
     # Made-up spellings of the invented insults.
-    spelled = ["b l o c k h e a d", "n i t w i t", "bl oc kh ea d", "n  i  t\nw i t", "n - i - t - w - i - t", "n***i***t***w***i***t"]
-    texts = make_docs([*enumerate(f"{prose(7, 30)} {word} {prose(8, 30)}" for word in spelled), (10, f"{prose(7, 30)} a b c {prose(8, 30)}")])
+    spelled = ["b l o c k h e a d", "n i t w i t", "bl oc kh ea d", "n  i  t\nw i t", "n - i - t - w - i - t", "n***i***t***w***i***t",
+               "block head", "blockh ead", "nit wit", "bloc\nkhead"]
+    texts = make_docs([*enumerate(f"{prose(7, 30)} {word} {prose(8, 30)}" for word in spelled), (99, f"{prose(7, 30)} a b c {prose(8, 30)}")])
     found = {r.doc_id: r.score >= 0.5 for r in toxicity.toxicity_scores(texts, model, score_name="score").collect()}
-    assert found == {**dict.fromkeys(range(len(spelled)), True), 10: False}
+    assert found == {**dict.fromkeys(range(len(spelled)), True), 99: False}
     assert toxicity.toxicity_scores(make_docs([]), model, score_name="score").count() == 0
     with pytest.raises(ValueError):
         toxicity.toxicity_model(docs, labels.limit(0), F.lit(True))
@@ -389,9 +419,9 @@ def test_quality_rules_separate_held_out_texts(spark, make_docs):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "one"), (2, None), (3, "three")]])
-def test_scores_are_null_without_labels_of_both_classes(spark, make_docs, tmp_path, rows):
+def test_scores_are_the_known_share_without_labels_of_both_classes(spark, make_docs, tmp_path, rows):
     make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, 1) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for query in (toxicity.document_toxicity, quality.document_quality):
         found = query(spark, str(tmp_path)).collect()
-        assert sorted((r.doc_id, r.score, r.predicted) for r in found) == [(i, None, None) for i, _ in rows]
+        assert sorted((r.doc_id, r.score, r.predicted) for r in found) == [(i, 1.0, 1) for i, _ in rows]
