@@ -10,6 +10,9 @@ any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from gridcast.rules import LINEUP_SLOTS, POOLS, SALARY_CAP
 
 POINTS = "decimal(18,6)"
 SEARCH_SLICES = 16
+SLOT_COLUMNS = {"QB": "qb", "RB": "rb", "WR1": "wr1", "WR2": "wr2", "Flex1": "flex1", "Flex2": "flex2", "DST": "dst"}
 
 
 def _band_of(salary: F.Column, pool) -> F.Column:
@@ -190,12 +194,30 @@ def best_lineups_with(pools: DataFrame, barred: DataFrame, with_game: DataFrame,
                        (-F.col("_b.neg")).cast(POINTS).alias("total_points"))
 
 
+def lineup_entries(lineups: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each lineup slot by slot, with the salary and points of the pool entry chosen.
+
+    A candidate that a sheet lists at several salaries can have an entry in more than one band. The entries
+    that add up to the lineup's totals are the chosen ones.
+    """
+    picked, slots = lineups, []
+    for slot, column in SLOT_COLUMNS.items():
+        salary, points = f"_{column}_salary", f"_{column}_points"
+        entries = pools.filter(F.col("pool") == slot.rstrip("12").upper()).select(
+            "sheet_id", F.col("entity_id").alias(column), F.col("salary").alias(salary), F.col("proj_points").alias(points))
+        picked = picked.join(entries.distinct(), ["sheet_id", column])
+        slots.append((F.lit(slot).alias("slot"), F.col(column).alias("entity_id"), F.col(salary).cast("int").alias("salary"),
+                      F.col(points).cast(POINTS).alias("proj_points")))
+    salary, points = (reduce(add, (F.col(f"_{c}_{kind}") for c in SLOT_COLUMNS.values())) for kind in ("salary", "points"))
+    return (picked.filter((salary == F.col("total_salary")) & (points == F.col("total_points")))
+            .groupBy("sheet_id").agg(F.min(F.array(*(F.struct(*s) for s in slots))).alias("_slots"))
+            .select("sheet_id", F.inline("_slots")))
+
+
 def lineup_report(lineups: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each lineup slot by slot, with the player's name or the defense's nickname."""
-    columns = {"QB": "qb", "RB": "rb", "WR1": "wr1", "WR2": "wr2", "Flex1": "flex1", "Flex2": "flex2",
-               "DST": "dst"}
     slots = F.array(*[F.struct(F.lit(slot).alias("slot"), F.lit(kind).alias("entity_type"),
-                               F.col(columns[slot]).alias("entity_id")) for slot, kind in LINEUP_SLOTS])
+                               F.col(SLOT_COLUMNS[slot]).alias("entity_id")) for slot, kind in LINEUP_SLOTS])
     rows = lineups.select("sheet_id", F.inline(slots))
     names = (players.select(F.lit("player").alias("entity_type"), F.col("player_id").alias("entity_id"),
                             F.concat("first_name", F.lit(" "), "last_name").alias("display_name"))

@@ -130,6 +130,12 @@ def daily_update(lg: League, store: TableStore) -> DataFrame:
     return lg.lineup_report
 
 
+def daily_update_lineups(lg: League, store: TableStore) -> DataFrame:
+    """The daily update, returning each lineup's picks with the salary and projected points they were chosen for."""
+    daily_update(lg, store)
+    return lineups.lineup_entries(lg.best_lineups, lg.candidate_pools)
+
+
 def _past_projections(lg: League) -> tuple[DataFrame, DataFrame]:
     """Projections of every past team game from its lookback window, as of that game."""
     targets = lg.offensive_player_stats.select(*KEY, *PLAYER_TARGETS)

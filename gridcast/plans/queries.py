@@ -453,6 +453,11 @@ def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_update(*_with_store(spark, folder))
 
 
+def daily_update_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily job and returns the salary and projected points of every pick."""
+    return jobs.daily_update_lineups(*_with_store(spark, folder))
+
+
 def historical_lineup_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Lineups chosen for past sheets from as-of projections, with the points they scored."""
     return jobs.historical_lineup_backtest(_league(spark, folder))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators.lineups import best_lineups, best_lineups_with, upcoming_opponents
+from gridcast.operators.lineups import best_lineups, best_lineups_with, lineup_entries, upcoming_opponents
 
 POOL_SCHEMA = "sheet_id long, pool string, band string, rank int, entity_id long, salary int, proj_points decimal(18,6)"
 
@@ -56,6 +56,16 @@ def test_worked_lineups(spark, quarterbacks, cap, expected):
         assert r.total_points == Decimal(expected[8])
 
 
+def test_entries_of_a_lineup_add_up_to_its_totals(spark, quarterbacks):
+    cheaper = spark.createDataFrame([(1, "RB", "low", 1, 201, 7000, Decimal("19"))], POOL_SCHEMA)
+    pools = _pools(spark, {1: WORKED, 2: {**WORKED, "DST": []}}).union(cheaper)
+    found = lineup_entries(best_lineups(pools, *quarterbacks), pools).collect()
+    assert {(r.sheet_id, r.slot, r.entity_id, r.salary, float(r.proj_points)) for r in found} == {
+        (1, "QB", 101, 10000, 24.0), (1, "RB", 201, 7000, 19.0), (1, "WR1", 301, 9000, 21.0), (1, "WR2", 302, 7000, 16.2),
+        (1, "Flex1", 202, 5000, 11.5), (1, "Flex2", 303, 6000, 13.1), (1, "DST", 4, 4500, 6.0)}
+    assert len(found) == 7
+
+
 def _brute(pools, opponents, has_game, cap):
     best = None
     for qb, rb, (w1, w2), (f1, f2), dst in itertools.product(
