@@ -7,7 +7,7 @@ misses a frequent hash, but takes others for frequent, the more the fuller it is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 HASH_BITS = 40                     # of each 64-bit hash that are sent
 MAX_TABLE_BITS = 1 << 29
+SENT_HASHES = 1 << 20              # that a task counts before it sends them, a row for each partition
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -36,6 +37,19 @@ def added_up(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Joins arrays until they hold `size` values; the last may hold fewer, none is empty."""
+    waiting, values = [], 0
+    for array in arrays:
+        waiting.append(array)
+        values += len(array)
+        if values >= size:
+            yield np.concatenate(waiting)
+            waiting, values = [], 0
+    if values:
+        yield np.concatenate(waiting)
+
+
 class Summary:
     """A Misra-Gries summary: counters of the most frequent values of a stream.
 
@@ -99,20 +113,17 @@ def frequent_hashes(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
     bucket_shift, cell_shift = (HASH_BITS - (n - 1).bit_length() for n in (partitions, table_bits))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in hashes(batch):
-                if not len(found):
-                    continue
-                values = np.sort(found >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-                first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-                counts, values = np.diff(np.r_[first, len(values)]), values[first]
-                cuts = np.flatnonzero(np.diff(values >> bucket_shift, prepend=-1))
-                spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)], strict=True))
-                yield pa.record_batch({
-                    "bucket": values[cuts] >> bucket_shift,
-                    "hashes": [b - a for a, b in spans],
-                    "steps": [pack(np.diff(values[a:b], prepend=0)) for a, b in spans],
-                    "counts": [pack(counts[a:b]) for a, b in spans]})
+        for found in gathered((h for batch in batches for h in hashes(batch)), SENT_HASHES):
+            values = np.sort(found >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+            first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+            counts, values = np.diff(np.r_[first, len(values)]), values[first]
+            cuts = np.flatnonzero(np.diff(values >> bucket_shift, prepend=-1))
+            spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)], strict=True))
+            yield pa.record_batch({
+                "bucket": values[cuts] >> bucket_shift,
+                "hashes": [b - a for a, b in spans],
+                "steps": [pack(np.diff(values[a:b], prepend=0)) for a, b in spans],
+                "counts": [pack(counts[a:b]) for a, b in spans]})
 
     def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, Summary] = {}
@@ -129,6 +140,6 @@ def frequent_hashes(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
     parts = (docs.mapInArrow(counted, "bucket long, hashes long, steps binary, counts binary")
              .repartition(partitions, "bucket").mapInArrow(summarized, "bucket long, bits binary"))
     table = np.zeros((partitions, cells // 8), dtype=np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():        # all partitions at once; a local iterator would run them one by one
         table[row.bucket] = np.frombuffer(row.bits, np.uint8)
     return HashTable(table.ravel())

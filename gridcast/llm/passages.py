@@ -32,6 +32,7 @@ PASSAGE = 50
 MARK = 20                   # bytes of the strings whose smallest hash chooses the shard
 SHARD_BYTES = 12 << 20
 RUN_BYTES = 2 << 20         # of text that a task handles at once
+SENT_BYTES = 8 << 20        # of text whose pieces a task gathers before it sends them, a row for each shard
 SAMPLED_DOCUMENTS = 10_000
 CROWDED_SHARE = 0.01        # of the sampled documents
 WORD = 6                    # bytes that the sort of the suffixes takes as one letter; a multiple of 3
@@ -173,9 +174,33 @@ def _joined(known: np.ndarray, text: np.ndarray, first: np.ndarray, end: np.ndar
             np.r_[marks[fresh], marks[begin]], np.arange(fresh.sum() + len(begin)) >= fresh.sum())
 
 
+def _packed(runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row for each shard with its pieces of these runs of text, which come as in `_deal`."""
+    bases = np.cumsum([0, *(len(data) for data, *_ in runs)])
+    data = np.concatenate([run[0] for run in runs])
+    first = np.concatenate([run[1] + base for run, base in zip(runs, bases, strict=False)])
+    starts, shard, known, docs, digest, at, marks = (np.concatenate(c) for c in list(zip(*runs, strict=True))[2:])
+    length = starts + PASSAGE - 1
+    order = np.lexsort((known, shard))
+    cuts = np.flatnonzero(np.diff(shard[order] * 2 + known[order], prepend=-1))
+    parts = np.split(order, cuts[1:])
+    return pa.record_batch({
+        "shard": shard[order][cuts],
+        "known": known[order][cuts],
+        "pieces": [len(p) for p in parts],
+        **{name: [pack(v[p]) for p in parts] for name, v in zip(_NUMBERS, (docs, digest, at, starts, marks), strict=True)},
+        "letters": [b"" if known[p[0]] else pa.compress(
+            data[_spans(first[p], length[p])].tobytes(), "zstd", asbytes=True) for p in parts]})
+
+
 def _deal(shards: int, crowded: np.ndarray, shared: Broadcast):
-    """Cuts texts into pieces and packs those of each shard; pieces known to repeat become runs at once."""
+    """Cuts texts into pieces and packs those of each shard; pieces known to repeat become runs at once.
+
+    There are more shards the more text there is, so pieces are gathered first: small rows for every run of text
+    would be as many as the square of the text's size.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             ids, digests = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "digest"))
             for start, _, data, offsets in text_slices(batch["text"], RUN_BYTES):
@@ -185,21 +210,16 @@ def _deal(shards: int, crowded: np.ndarray, shared: Broadcast):
                     continue
                 known = _whole_repeats(data, ids[start + text], first, end - first + PASSAGE - 1, marks)
                 text, first, end, marks, known = _joined(known, text, first, end, marks)
-                docs, digest, at = ids[start + text], digests[start + text], first - offsets[text]
-                length = end - first + PASSAGE - 1
-                # Runs already known pass through any shard.
-                shard = (marks % np.uint64(shards)).astype(np.int64)
-                order = np.lexsort((known, shard))
-                cuts = np.flatnonzero(np.diff(shard[order] * 2 + known[order], prepend=-1))
-                parts = np.split(order, cuts[1:])
-                numbers = (docs, digest, at, end - first, marks >> np.uint64(32))
-                yield pa.record_batch({
-                    "shard": shard[order][cuts],
-                    "known": known[order][cuts],
-                    "pieces": [len(p) for p in parts],
-                    **{name: [pack(v[p]) for p in parts] for name, v in zip(_NUMBERS, numbers, strict=True)},
-                    "letters": [b"" if known[p[0]] else pa.compress(
-                        data[_spans(first[p], length[p])].tobytes(), "zstd", asbytes=True) for p in parts]})
+                # Runs already known pass through any shard, so those at hand take the same.
+                shard = (np.where(known, marks[0], marks) % np.uint64(shards)).astype(np.int64)
+                waiting.append((data, first, end - first, shard, known, ids[start + text], digests[start + text],
+                                first - offsets[text], marks >> np.uint64(32)))
+                size += len(data)
+                if size >= SENT_BYTES:
+                    yield _packed(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield _packed(waiting)
     return deal
 
 

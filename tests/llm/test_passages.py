@@ -3,9 +3,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridcast.llm import passages
+from gridcast.llm.frequent import HashTable, frequent_hashes
 
 
 def plain(rows):
@@ -83,3 +85,27 @@ def test_suffixes_with_equal_beginnings_stand_together():
         assert sorted(order) == starts.tolist()
         prefixes = [text[i:i + 50].tobytes() for i in order]
         assert prefixes == sorted(prefixes)
+
+
+def test_shards_get_few_rows_however_many_runs_of_text_there_are(spark, monkeypatch):
+    monkeypatch.setattr(passages, "RUN_BYTES", 2000)
+    rng = np.random.default_rng(3)
+    texts = [rng.bytes(500).hex() for _ in range(200)]
+    everything = HashTable(np.full(64, 255, np.uint8))
+    deal = passages._deal(20, np.zeros(0, np.uint64), spark.sparkContext.broadcast(everything))
+    batch = pa.record_batch({"doc_id": range(200), "digest": [0] * 200, "text": texts})
+    sent = list(deal(iter([batch, batch])))
+    assert sum(b.num_rows for b in sent) <= 2 * 20
+    assert sum(sum(b["pieces"].to_pylist()) for b in sent) > 10_000
+
+
+def test_frequent_hashes_are_found_by_all_partitions_at_once(spark, make_docs):
+    spark.sparkContext.setJobGroup("frequent", "frequent")
+    try:
+        docs = make_docs([(i, "ab"[i % 2]) for i in range(40)]).select("text")
+        table = frequent_hashes(docs, lambda batch: iter([np.array([5 << 60, 1 << 62], np.uint64)]), 2, 32, 1 << 10)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("frequent")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert table.may_hold(np.array([5 << 60, 1 << 62, 1 << 63], np.uint64)).tolist() == [True, True, False]
+    assert len(jobs) < 8
