@@ -1,9 +1,14 @@
 """Worked case of statuses: departed recent players, window bounds, and projection forward."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from gridcast.operators.boxscores import roster_statuses
 from gridcast.operators.schedule import latest_game_per_team
 from gridcast.operators.status import game_player_status, project_player_statuses
+from gridcast.plans.league import League
+from gridcast.sources.feeds import BOXSCORE_FEED
 
 TEAM = 1
 
@@ -29,3 +34,19 @@ def test_departed_and_projected_statuses(spark):
     projected = project_player_statuses(status, latest_game_per_team(status), upcoming, team_games, players)
     assert {(r.game_id, r.player_id, r.is_starter, r.is_inactive) for r in projected.collect()} == {
         (22, 9, True, False), (22, 8, False, True), (22, 7, False, True), (22, 6, False, True)}
+
+
+def test_projections_read_only_the_recent_games_of_each_team(spark, sf_small):
+    lg = League.open(spark, sf_small)
+    whole = project_player_statuses(lg.game_player_status, lg.latest_game_per_team, lg.upcoming_team_games,
+                                    lg.team_games, lg.players, lg.lookback)
+    assert sorted(lg.projected_statuses.collect()) == sorted(whole.select(*lg.projected_statuses.columns).collect())
+    per_team = lg.recent_team_games.groupBy("team_id").count().agg({"count": "max"}).first()[0]
+    assert 1 <= per_team <= lg.lookback + 1
+
+
+def test_lines_are_resolved_where_their_response_lies(spark):
+    feed = spark.createDataFrame([(None, 1, 2, None, None)], BOXSCORE_FEED)
+    chosen = feed.groupBy("game_id").agg(F.min("fetched_at").alias("fetched_at"))
+    plan = roster_statuses(feed, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(game_id" in plan and not re.search(r"hashpartitioning\([^)]*player_id", plan)
