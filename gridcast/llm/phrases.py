@@ -3,7 +3,8 @@
 A frequency threshold makes most word sequences irrelevant, but only their counts over the whole corpus
 tell which. A first pass sends hashes of all sequences, without text, to hash partitions. Each
 partition keeps a Misra-Gries summary: a bounded set of counters that cannot lose a sequence whose
-count reaches the threshold. A second pass counts the text of the surviving sequences exactly.
+count reaches the threshold. A second pass counts the text of the surviving sequences exactly: tasks send
+their counts to hash partitions too, in one row for each.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ LONGEST = 5
 THRESHOLD = 100
 COUNTERS = 1 << 17           # of one hash partition, when its share of the sequences is average
 HELD_COUNTS = 1 << 20        # phrases with their text that a task holds
+SENT_BUCKETS = 1 << 6         # that leave a task in one batch
+_COUNTED = ["lang", "phrase", "words", "a"]
 
 _WORD, _BLANK, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -77,6 +81,22 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, Sequences]]:
         yield first, Sequences(data, offsets, languages[first:end])
 
 
+def _added(tables: list[pa.Table]) -> pa.Table:
+    keys = ["bucket", "lang", "phrase", "words"]
+    sums = pa.concat_tables(tables).group_by(keys).aggregate([("a", "sum")])
+    return sums.rename_columns({"a_sum": "a"}).select([*keys, "a"])
+
+
+def _by_bucket(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket, with its counts as lists."""
+    counts = counts.sort_by("bucket").combine_chunks()
+    buckets = counts["bucket"].to_numpy()
+    cuts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    ends = pa.array(np.r_[cuts, len(buckets)], pa.int32())
+    lists = {c: pa.ListArray.from_arrays(ends, counts[c].combine_chunks()) for c in _COUNTED}
+    yield from pa.table({"bucket": buckets[cuts], **lists}).to_batches(SENT_BUCKETS)
+
+
 def phrase_counts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(lang, phrase, words, a): how often each sequence of one to five words occurs, if at least `threshold` times.
 
@@ -107,38 +127,54 @@ def phrase_counts(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
                 words.append(np.full(len(kept), length))
             if not hashes:
                 continue
-            _, at, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+            distinct, at, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
             first, length = np.concatenate(firsts)[at], np.concatenate(words)[at]
-            yield pa.table({"lang": langs.take(pa.array(begin + run.text[first])),
+            yield pa.table({"bucket": (distinct & last_bucket).astype(np.int32),
+                            "lang": langs.take(pa.array(begin + run.text[first])),
                             "phrase": run.spell(first, length).cast(pa.string()),
                             "words": length.astype(np.int32), "a": counts.astype(np.int64)})
             of_text = np.bincount(run.text)
             held = np.flatnonzero(of_text)
-            yield pa.table({"lang": langs.take(pa.array(begin + held)), "phrase": pa.array([""] * len(held)),
-                            "words": np.zeros(len(held), np.int32), "a": of_text[held].astype(np.int64)})
+            yield pa.table({"bucket": np.zeros(len(held), np.int32), "lang": langs.take(pa.array(begin + held)),
+                            "phrase": pa.array([""] * len(held)), "words": np.zeros(len(held), np.int32),
+                            "a": of_text[held].astype(np.int64)})
 
-    def added(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by(["lang", "phrase", "words"]).aggregate([("a", "sum")])
-        return sums.rename_columns({"a_sum": "a"}).select(["lang", "phrase", "words", "a"])
+    last_bucket = np.uint64(partitions - 1)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Adds up the counts of a task before they leave it, as far as memory allows."""
+        """Adds up the counts of a task before they leave it, as far as memory allows, in one row for each bucket."""
         waiting, rows = [], 0
         for batch in batches:
             for table in found(batch):
                 waiting.append(table)
                 rows += len(table)
                 if rows > HELD_COUNTS:
-                    waiting = [added(waiting)]
+                    waiting = [_added(waiting)]
                     rows = len(waiting[0])
                     if rows > HELD_COUNTS // 2:
-                        yield from waiting[0].to_batches()
+                        yield from _by_bucket(waiting[0])
                         waiting, rows = [], 0
         if waiting:
-            yield from added(waiting).to_batches()
+            yield from _by_bucket(_added(waiting))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the counts of all tasks. Every phrase lies in one bucket, so these are its counts in the corpus."""
+        waiting, rows, kept = [], 0, 0
+        for batch in batches:
+            sizes = pc.list_value_length(batch["a"]).to_numpy(zero_copy_only=False)
+            columns = {"bucket": np.repeat(batch["bucket"].to_numpy(), sizes)}
+            waiting.append(pa.table(columns | {c: batch[c].flatten() for c in _COUNTED}))
+            rows += len(waiting[-1])
+            if rows > max(1 << 16, 2 * kept):
+                waiting = [_added(waiting)]
+                rows = kept = len(waiting[0])
+        if waiting:
+            table = _added(waiting)
+            enough = pc.or_(pc.equal(table["words"], 0), pc.greater_equal(table["a"], threshold))
+            yield from table.filter(enough).select(_COUNTED).to_batches(1 << 14)
 
-    rows = docs.mapInArrow(counted, "lang string, phrase string, words int, a long")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(f"words = 0 or a >= {threshold}")
+    sent = docs.mapInArrow(counted, "bucket int, lang array<string>, phrase array<string>, words array<int>, a array<long>")
+    return sent.repartition(partitions, "bucket").mapInArrow(summed, "lang string, phrase string, words int, a long")
 
 
 def set_phrases(docs: DataFrame, threshold: int = THRESHOLD, per_language: int = 2000) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from gridcast.llm import frequent, phrases
 
@@ -78,3 +79,11 @@ def test_summary_keeps_all_frequent_values():
             summary.add(*frequent.added_up(part, np.ones(len(part), np.int64)))
         assert set(range(30)) <= set(summary.frequent().tolist())
         assert summary.fallen < 50
+
+
+def test_a_task_sends_one_row_to_each_bucket():
+    rows = [{"bucket": i % 8, "lang": "en", "phrase": f"w{i}", "words": 1, "a": i} for i in range(3000)]
+    sent = pa.Table.from_batches(phrases._by_bucket(phrases._added([pa.Table.from_pylist(rows)] * 2))).to_pylist()
+    assert [row["bucket"] for row in sent] == list(range(8))
+    assert {(row["bucket"], p, a) for row in sent for p, a in zip(row["phrase"], row["a"], strict=True)} == {
+        (r["bucket"], r["phrase"], 2 * r["a"]) for r in rows}
