@@ -17,6 +17,7 @@ SEQUENCE_TOKENS = 1024
 # Cost of a piece of n tokens: n for the layers that see one token at a time, n * n / 2048 for attention.
 QUADRATIC = 1 / 2048
 WINDOW_TOKENS = 1 << 22
+SENT_PIECES = 1 << 10          # that leave a task in one batch
 
 
 def piece_cost(tokens: int) -> float:
@@ -96,26 +97,30 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, text: str = "t
         coded: list[bytes] = []
         size = 0
 
-        def packed() -> pa.RecordBatch:
-            pieces = pack_lengths([len(x) // 4 for x in coded])
-            doc, start, length, sequence, offset = (np.array(x, dtype=np.int64) for x in zip(*pieces, strict=True))
-            ids = [coded[d][4 * a:4 * (a + n)] for d, a, n, _, _ in pieces]
-            return pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([keys[d] for d in doc.tolist()], pa.int64()), "start": start, "length": length,
-                "doc_tokens": np.array([len(x) // 4 for x in coded], dtype=np.int64)[doc],
-                "sequence_id": first + sequence, "offset": offset, "ids": pa.array(ids, pa.binary())})
+        def packed() -> Iterator[pa.RecordBatch]:
+            lengths = np.array([len(x) // 4 for x in coded], dtype=np.int64)
+            pieces = pack_lengths(lengths.tolist())
+            for i in range(0, len(pieces), SENT_PIECES):
+                part = pieces[i:i + SENT_PIECES]
+                doc, start, length, sequence, offset = (np.array(x, dtype=np.int64) for x in zip(*part, strict=True))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([keys[d] for d in doc.tolist()], pa.int64()), "start": start, "length": length,
+                    "doc_tokens": lengths[doc], "sequence_id": first + sequence, "offset": offset,
+                    "ids": pa.array([coded[d][4 * a:4 * (a + n)] for d, a, n, _, _ in part], pa.binary())})
 
         for ids_of, texts in encoded_batches(batches, vocabulary):
             keys += ids_of
             coded += [x + end for x in texts]
             size += sum(map(len, texts)) // 4
             if size >= WINDOW_TOKENS:
-                out = packed()
-                first += out.num_rows
-                yield out
+                pieces = 0
+                for out in packed():
+                    pieces += out.num_rows
+                    yield out
+                first += pieces
                 keys, coded, size = [], [], 0
         if keys:
-            yield packed()
+            yield from packed()
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
