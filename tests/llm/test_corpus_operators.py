@@ -230,6 +230,16 @@ def test_id_blocks_round_trip(ids):
     assert back.tolist() == ids.tolist() and size == len(block)
 
 
+def test_id_blocks_are_small_and_fast():
+    words = np.random.default_rng(1).zipf(1.3, 1 << 20)
+    ids = np.where(words < 70_000, words, 0).astype(np.uint32)
+    started = time.process_time()
+    block = id_coder.encode_block(ids)
+    back, _ = id_coder.decode_block(memoryview(block))
+    assert time.process_time() - started < 0.4
+    assert (back == ids).all() and back.max() >= 1 << 16 and len(block) < ids.nbytes / 2
+
+
 def test_damaged_block_is_noticed():
     block = bytearray(id_coder.encode_block(np.random.default_rng(1).integers(0, 50257, 5000).astype(np.uint32)))
     block[-40] ^= 255
