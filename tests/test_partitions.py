@@ -4,9 +4,10 @@ import re
 
 from pyspark.ml.linalg import Vectors
 
+from gridcast import session
 from gridcast.operators import boxscores, models, stats
 from gridcast.rules import OFFENSIVE_TABLES
-from gridcast.session import PARTITION_SIZE, use_small_partitions
+from gridcast.session import FIRST_PARTITIONS, PARTITION_SIZE, file_bytes, use_small_partitions
 from gridcast.sources.feeds import BOXSCORE_FEED
 
 
@@ -32,6 +33,23 @@ def test_partitions_are_small_unless_the_session_names_a_size(spark):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def test_shuffles_start_with_more_partitions_for_larger_feeds(spark, monkeypatch, tmp_path):
+    spark.range(10_000).write.parquet(f"{tmp_path}/a feed")
+    feed = spark.read.parquet(f"{tmp_path}/a feed")
+    size = sum(f.stat().st_size for f in (tmp_path / "a feed").glob("*.parquet"))
+    assert file_bytes(feed) == size
+    before = spark.conf.get(FIRST_PARTITIONS, None)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        for part, number in ((size, least), (size // 500, size // (size // 500))):
+            monkeypatch.setattr(session, "FEED_BYTES", part)
+            use_small_partitions(spark, feed)
+            assert spark.conf.get(FIRST_PARTITIONS) == str(number)
+            assert feed.groupBy("id").count()._jdf.queryExecution().executedPlan().toString().count(f", {number})") >= 1
+    finally:
+        spark.conf.unset(FIRST_PARTITIONS) if before is None else spark.conf.set(FIRST_PARTITIONS, before)
+
+
 def test_large_matrices_are_fitted_one_model_at_a_time(spark, monkeypatch):
     matrix = spark.createDataFrame([(Vectors.dense([1.0, 2.0]),)] * 10, ["features"])
     assert models.fits_at_once(matrix, 8) == 8
