@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +248,19 @@ def test_damaged_block_is_noticed():
         id_coder.decode_block(memoryview(block))
 
 
+def test_idle_encoder_forgets_its_words(monkeypatch):
+    vocabulary = token_files.vocabulary_path()
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["some words to know", None]})
+    monkeypatch.setattr(token_files, "IDLE_SECONDS", 60.0)
+    first = list(token_files.encoded_batches([batch], vocabulary))
+    assert token_files.encoder(vocabulary).ids
+    monkeypatch.setattr(token_files, "IDLE_SECONDS", 0.0)
+    assert list(token_files.encoded_batches([batch], vocabulary)) == first
+    token_files._cleanups[0].join()
+    assert not token_files.encoder(vocabulary).ids
+    assert list(token_files.encoded_batches([batch], vocabulary)) == first
+
+
 def test_token_files_round_trip(make_docs, encode):
     rows = list(enumerate(ODD_TEXTS))
     manifest = token_files.write_token_files(make_docs(rows[::-1]), token_files.vocabulary_path(), end_id=2)
