@@ -261,6 +261,17 @@ def test_idle_encoder_forgets_its_words(monkeypatch):
     assert list(token_files.encoded_batches([batch], vocabulary)) == first
 
 
+def test_full_encoder_keeps_words_in_use(monkeypatch):
+    encoder = TokenEncoder(token_files.vocabulary_path(), known_words=40)
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = [f"a {'' if i % 3 else 'usual '}{'x' * (i + 1)} {'y' * (i + 1)} {'z' * (i + 1)}" for i in range(60)]
+    coded = [encoder.encode([t])[0] for t in texts]
+    assert learned.count("usual") == 1 and len(encoder.ids) + len(encoder.older) <= 40
+    assert coded == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_token_files_round_trip(make_docs, encode):
     rows = list(enumerate(ODD_TEXTS))
     manifest = token_files.write_token_files(make_docs(rows[::-1]), token_files.vocabulary_path(), end_id=2)
