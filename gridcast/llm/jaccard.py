@@ -24,6 +24,7 @@ from gridcast.llm.text import mix64, shingle_sets, text_slices
 KEYS, HASHES = 40, 4
 BITMAP_BITS = 512
 TILE_ROWS = 1024
+PAIRS_AT_ONCE = 64
 PERCENT = 80
 
 _rng = np.random.default_rng(11)
@@ -81,13 +82,16 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "n", "bits", "hashes"])
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar: first by their bitmaps, then by exact intersection."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            columns = (batch.column(i).to_pylist() for i in range(2, 6))
-            for bits_a, bits_b, a, b in zip(*columns, strict=True):
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b, their bitmaps, their sets) that are similar: first by their bitmaps, then by exact intersection.
+
+    Only the sets of a few pairs at a time are copied out of a batch.
+    """
+    for batch in batches:
+        keep = []
+        for first in range(0, batch.num_rows, PAIRS_AT_ONCE):
+            part = batch.slice(first, PAIRS_AT_ONCE)
+            for bits_a, bits_b, a, b in zip(*(part.column(i).to_pylist() for i in range(2, 6)), strict=True):
                 n, m = len(a) // 8, len(b) // 8
                 differ = (int.from_bytes(bits_a) ^ int.from_bytes(bits_b)).bit_count()
                 if not similar(n, m, (n + m - differ) // 2):
@@ -95,12 +99,15 @@ def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                     continue
                 both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
                 keep.append(bool(similar(n, m, int((both[1:] == both[:-1]).sum()))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
 
+def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar."""
     a, b = (shingles.select(F.col("id").alias(x), F.col("bits").alias(f"bits_{x}"), F.col("hashes").alias(f"hashes_{x}"))
             for x in "ab")
     return stored(pairs.join(a, "a").join(b, "b").select("a", "b", "bits_a", "bits_b", "hashes_a", "hashes_b")
-                  .mapInArrow(check, "a long, b long"), "similar-pairs")
+                  .mapInArrow(_similar_pairs, "a long, b long"), "similar-pairs")
 
 
 def _tile_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -6,6 +6,7 @@ import itertools
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -272,6 +273,20 @@ def test_full_encoder_keeps_words_in_use(monkeypatch):
     assert coded == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_pairs_are_compared_without_copying_a_whole_batch():
+    sets = [np.arange(i % 2, 1000 + i % 2 * 500, dtype=np.uint64) for i in range(2000)]
+    bits = [jaccard.bitmap(s) for s in sets]
+    coded = [s.tobytes() for s in sets]
+    batch = pa.record_batch({"a": range(2000), "b": range(2000), "bits_a": bits, "bits_b": [bits[0]] * 2000,
+                             "hashes_a": coded, "hashes_b": [coded[0]] * 2000})
+    tracemalloc.start()
+    found = list(jaccard._similar_pairs(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0].column("a").to_pylist() == list(range(0, 2000, 2))
+    assert peak < batch.nbytes / 8
+
+
 def test_token_files_round_trip(make_docs, encode):
     rows = list(enumerate(ODD_TEXTS))
     manifest = token_files.write_token_files(make_docs(rows[::-1]), token_files.vocabulary_path(), end_id=2)
